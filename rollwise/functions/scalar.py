@@ -153,3 +153,50 @@ def row_product(cols: Sequence[ColumnOrName]) -> Column:
         c = col(c).cast("double")
         out = c if out is None else out * c
     return out
+
+
+# --- staged row statistics for wide inputs -----------------------------------
+
+
+def with_row_moments(df, cols: Sequence[str], tag: str):
+    """Add ``_{tag}_n``, ``_{tag}_sum``, ``_{tag}_mean``, ``_{tag}_s2`` and
+    ``_{tag}_s4`` (count, sum, mean and central power sums of the non-missing
+    values of ``cols``).
+
+    The mean is materialised in its own projection before the power sums use
+    it, which keeps expression trees linear in the number of columns.
+    """
+    present = _present(cols)
+    n = sum((p.cast("int") for _, p in present), F.lit(0))
+    total = sum((F.coalesce(c, F.lit(0.0)) for c, _ in present), F.lit(0.0))
+    d = df.withColumns({f"_{tag}_n": n, f"_{tag}_sum": total})
+    d = d.withColumn(f"_{tag}_mean", F.when(F.col(f"_{tag}_n") > 0, F.col(f"_{tag}_sum") / F.col(f"_{tag}_n")))
+    mean = F.col(f"_{tag}_mean")
+    powers = {}
+    for k in (2, 4):
+        powers[f"_{tag}_s{k}"] = sum(
+            (F.when(p, F.pow(c - mean, k)).otherwise(F.lit(0.0)) for c, p in present), F.lit(0.0)
+        )
+    return d.withColumns(powers)
+
+
+def moments_std(tag: str) -> Column:
+    n = F.col(f"_{tag}_n")
+    return F.when(n >= 2, F.sqrt(F.col(f"_{tag}_s2") / (n - 1)))
+
+
+def moments_kurtosis(tag: str, eps: float = 1e-14) -> Column:
+    n = F.col(f"_{tag}_n").cast("double")
+    s2 = F.col(f"_{tag}_s2")
+    s4 = F.col(f"_{tag}_s4")
+    adj = F.lit(3.0) * (n - 1) * (n - 1) / ((n - 2) * (n - 3))
+    value = n * (n + 1) * (n - 1) * s4 / ((n - 2) * (n - 3) * s2 * s2) - adj
+    return (
+        F.when(n < 4, F.lit(None).cast("double"))
+        .when(F.abs(s2) < eps, F.lit(0.0))
+        .otherwise(value)
+    )
+
+
+def moments_columns(tag: str) -> list[str]:
+    return [f"_{tag}_{s}" for s in ("n", "sum", "mean", "s2", "s4")]
