@@ -57,9 +57,9 @@ CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
     "emptyValue": '""',
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-    "nanValue": "nan",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "nanValue": "NaN",
     "escape": '"',
     "quote": '"',
 }
@@ -69,7 +69,7 @@ def write_feature_csv(df: DataFrame, path: str) -> None:
     """Store a feature table, key included, as header CSV.
 
     Doubles are written with their shortest exact representation (Spark's
-    default), infinities as ``inf``/``-inf`` and missing values as empty
+    default), infinities as ``Infinity``/``-Infinity`` and missing values as empty
     fields, so :func:`read_feature_csv` gives back the same table.
     """
     spark = df.sparkSession
