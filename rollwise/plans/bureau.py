@@ -667,3 +667,46 @@ SELECT a.SK_ID_CURR, a.TARGET, coalesce(p.n, 0) AS SCORED_LOANS, p.mx AS MAX_LOA
 FROM apps a LEFT JOIN p ON a.SK_ID_CURR = p.SK_ID_CURR
 """
 )
+
+
+# --- per-loan summaries that can be maintained incrementally -------------------------
+
+POSITIVE_WEIGHTS = sorted({w for w in STATUS_WEIGHTS.values() if w > 0})
+
+
+def loan_score_summary(months: DataFrame) -> DataFrame:
+    """Per loan, everything its score needs, from its (loan, month) rows.
+
+    Because ``raw = (A - age) * w``, a loan's score is
+    ``(A * sum(w) - sum(age * w)) / R``, and the table-wide maxima A and R follow
+    from each loan's largest age and, per positive weight, smallest age. A
+    loan's summary therefore only changes when its own months change.
+    """
+    age = -F.col(MONTH)
+    weight = map_values(F.col(STATUS), STATUS_WEIGHTS)
+    return months.groupBy(LOAN).agg(
+        F.max("CONFLICT").alias("CONFLICT"),
+        F.max(age).alias("MAX_AGE"),
+        F.max((weight == 0).cast("int")).alias("HAS_ZERO"),
+        F.sum(weight).alias("SUM_W"),
+        F.sum(weight * age).alias("SUM_AW"),
+        *[F.min(F.when(weight == F.lit(w), age)).alias(f"MIN_AGE_{i}") for i, w in enumerate(POSITIVE_WEIGHTS)],
+    )
+
+
+def scores_from_summaries(summary: DataFrame) -> DataFrame:
+    """SK_ID_BUREAU, RISK_SCORE for the loans without conflicting months."""
+    clean = summary.filter(~F.col("CONFLICT"))
+    g = clean.agg(
+        F.max("MAX_AGE").alias("_A"),
+        F.max("HAS_ZERO").alias("_zero"),
+        *[F.min(f"MIN_AGE_{i}").alias(f"_m{i}") for i in range(len(POSITIVE_WEIGHTS))],
+    )
+    candidates = [F.lit(w) * (F.col("_A") - F.col(f"_m{i}")) for i, w in enumerate(POSITIVE_WEIGHTS)]
+    largest = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
+    stats = g.select("_A", F.coalesce(largest, F.when(F.col("_zero") == 1, F.lit(0.0))).alias("_R"))
+    score = F.when(
+        F.col("_R") > 0,
+        F.coalesce((F.col("_A") * F.col("SUM_W") - F.col("SUM_AW")) / F.col("_R"), F.lit(0.0)),
+    ).otherwise(F.lit(0.0))
+    return clean.crossJoin(F.broadcast(stats)).select(LOAN, score.alias("RISK_SCORE"))
