@@ -10,12 +10,6 @@ missing first column go to a quarantine output instead of the table.
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -26,38 +20,46 @@ RECORD_SCHEMA = "TABLE_NAME string, LINE long, FIELDS array<string>"
 BATCH_ROWS = 20_000
 
 
-def _member_table(member: str) -> str:
-    name = member.rsplit("/", 1)[-1]
-    return name[:-4] if name.lower().endswith(".csv") else name
-
-
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for content in pdf["content"]:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if member.endswith("/"):
-                        continue
-                    table = _member_table(member)
-                    with archive.open(member) as raw:
-                        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                        next(reader, None)  # header
-                        lines, fields = [], []
-                        for i, rec in enumerate(reader, start=1):
-                            lines.append(i)
-                            fields.append([v if v != "" else None for v in rec])
-                            if len(lines) >= BATCH_ROWS:
+def _record_reader(batch_rows: int):
+    """The per-archive parser run in the Python workers (self-contained, so it
+    ships by value and needs nothing but the standard library and pandas)."""
+
+    def records(batches):
+        import csv
+        import io
+        import zipfile
+
+        import pandas as pd
+
+        for pdf in batches:
+            for content in pdf["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for member in archive.namelist():
+                        if member.endswith("/"):
+                            continue
+                        name = member.rsplit("/", 1)[-1]
+                        table = name[:-4] if name.lower().endswith(".csv") else name
+                        with archive.open(member) as raw:
+                            reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
+                            next(reader, None)  # header
+                            lines, fields = [], []
+                            for i, rec in enumerate(reader, start=1):
+                                lines.append(i)
+                                fields.append([v if v != "" else None for v in rec])
+                                if len(lines) >= batch_rows:
+                                    yield pd.DataFrame({"TABLE_NAME": table, "LINE": lines, "FIELDS": fields})
+                                    lines, fields = [], []
+                            if lines:
                                 yield pd.DataFrame({"TABLE_NAME": table, "LINE": lines, "FIELDS": fields})
-                                lines, fields = [], []
-                        if lines:
-                            yield pd.DataFrame({"TABLE_NAME": table, "LINE": lines, "FIELDS": fields})
+
+    return records
 
 
 def zip_csv_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every data record of every CSV in every ``*.zip`` under ``archive_dir``:
     TABLE_NAME (the member's file name without ``.csv``), LINE, FIELDS."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_dir)
-    return archives.select("content").mapInPandas(_records, RECORD_SCHEMA)
+    return archives.select("content").mapInPandas(_record_reader(BATCH_ROWS), RECORD_SCHEMA)
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
