@@ -194,23 +194,31 @@ def fit_factorize(
 ) -> CodeModel:
     """0-based code by order of first appearance along ``order``.
 
-    Each value's first position is found by a grouped ``min`` over the order
-    key, so no global sort is needed.
+    One job for all columns: rows are unpivoted to (column, value, position)
+    and each value's first position is a grouped ``min``, combined before the
+    shuffle, so no global sort is needed.
     """
+    codes: dict[str, dict[str, int]] = {c: {} for c in columns}
+    if not columns:
+        return CodeModel(codes)
     key = F.struct(*order)
-    codes: dict[str, dict[str, int]] = {}
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(c).cast("string").alias("VALUE")) for c in columns])
+    )
+    firsts = (
+        df.select(key.alias("_order"), pairs.alias("_p"))
+        .select("_p.COLUMN_NAME", "_p.VALUE", "_order")
+        .filter(F.col("VALUE").isNotNull())
+        .groupBy("COLUMN_NAME", "VALUE")
+        .agg(F.min("_order").alias("_first"))
+        .limit(max_values + 1)
+        .collect()
+    )
+    if len(firsts) > max_values:
+        raise ValueError(f"more than {max_values} distinct values in {list(columns)}")
     for c in columns:
-        firsts = (
-            df.filter(F.col(c).isNotNull())
-            .groupBy(F.col(c).alias("VALUE"))
-            .agg(F.min(key).alias("_first"))
-            .limit(max_values + 1)
-            .collect()
-        )
-        if len(firsts) > max_values:
-            raise ValueError(f"more than {max_values} distinct values in {c}")
-        firsts.sort(key=lambda r: tuple(r["_first"]))
-        codes[c] = {r["VALUE"]: i for i, r in enumerate(firsts)}
+        rows = sorted((r for r in firsts if r["COLUMN_NAME"] == c), key=lambda r: tuple(r["_first"]))
+        codes[c] = {r["VALUE"]: i for i, r in enumerate(rows)}
     return CodeModel(codes)
 
 

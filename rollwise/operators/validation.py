@@ -81,6 +81,54 @@ class LabelMeanScorer:
 
         return score
 
+    def cross_val(self, train: DataFrame, test: DataFrame, k: int, key: str = "SK_ID_CURR",
+                  fold: str = "FOLD") -> DataFrame:
+        """The k fold models from one aggregation by (category, fold).
+
+        The model that leaves out fold f sees, per category, the overall label
+        count and sum minus those of fold f; categories and folds are few, so
+        every fitted table is small and broadcast. Same result as fitting
+        :meth:`fit` once per fold.
+        """
+        lbl = F.col(self.label).cast("double")
+        cat = F.col(self.column)
+        per = train.groupBy(cat.alias("_cat"), F.col(fold).alias("_f")).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(lbl).alias("_s")
+        )
+        if per.limit(self.max_values * k + 1).count() > self.max_values * k:
+            raise ValueError(f"more than {self.max_values} categories in {self.column}")
+        folds = per.groupBy("_f").agg(F.sum("_n").alias("_fn"), F.sum("_s").alias("_fs"))
+        totals = folds.agg(F.sum("_fn").alias("_an"), F.sum("_fs").alias("_as"))
+        priors = folds.crossJoin(totals).select(
+            "_f", ((F.col("_as") - F.col("_fs")) / (F.col("_an") - F.col("_fn"))).alias("_prior")
+        )
+        per_cat = per.groupBy("_cat").agg(F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"))
+        grid = per_cat.crossJoin(priors)
+        own = per.withColumnsRenamed({"_cat": "_pc", "_f": "_pf"})
+        models = grid.join(own, grid["_cat"].eqNullSafe(own["_pc"]) & (grid["_f"] == own["_pf"]), "left").select(
+            "_cat", "_f",
+            F.when(
+                F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0)) > 0,
+                (F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0)))
+                / (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))),
+            ).otherwise(F.col("_prior")).alias("_m"),
+        )
+        scored_train = (
+            train.join(F.broadcast(models), cat.eqNullSafe(F.col("_cat")) & (F.col(fold) == F.col("_f")), "left")
+            .join(F.broadcast(priors.withColumnRenamed("_f", "_pf")), F.col(fold) == F.col("_pf"))
+            .select(key, F.lit("train").alias("DATASET"), F.col(fold).cast("int").alias(fold),
+                    F.coalesce(F.col("_m"), F.col("_prior")).alias("SCORE"))
+        )
+        test_models = models.groupBy("_cat").agg(F.avg("_m").alias("_tm"))
+        unseen = priors.agg(F.avg("_prior").alias("_up"))
+        scored_test = (
+            test.join(F.broadcast(test_models), cat.eqNullSafe(F.col("_cat")), "left")
+            .crossJoin(F.broadcast(unseen))
+            .select(key, F.lit("test").alias("DATASET"), F.lit(None).cast("int").alias(fold),
+                    F.coalesce(F.col("_tm"), F.col("_up")).alias("SCORE"))
+        )
+        return scored_train.unionByName(scored_test)
+
 
 def error_analysis(scored: DataFrame, label: str = "TARGET", score: str = "SCORE", cutoff: float = 0.5) -> DataFrame:
     """PREDICTED (score >= cutoff), CORRECT and the table-wide ERROR_PERCENT."""

@@ -36,17 +36,22 @@ STATUS_WEIGHTS = {"C": 0.0, "X": 0.1, "0": 0.0, "1": 1.0, "2": 2.0, "3": 3.0, "4
 
 
 def loan_months(bureau_balance: DataFrame) -> DataFrame:
-    """One row per delivered (loan, month), exact repeats collapsed.
-
-    ``CONFLICT`` marks a month delivered with two different statuses (missing
-    counting as a status). The rows are hash-partitioned by loan, so every later
-    per-loan aggregation reuses this single shuffle.
+    """One row per delivered (loan, month), exact repeats collapsed: the month's
+    status weight ``WEIGHT`` and ``CONFLICT``, set when the month was delivered
+    with two different statuses (missing counting as a status).
+
+    Statuses are compared through a 64-bit hash so that every aggregate buffer
+    is fixed-width and Spark can hash-aggregate instead of sorting. The rows are
+    hash-partitioned by loan, so every later per-loan aggregation reuses this
+    single shuffle.
     """
     bb = bureau_balance.select(LOAN, MONTH, STATUS).filter(F.col(LOAN).isNotNull()).repartition(LOAN)
     s = F.col(STATUS)
+    h = F.xxhash64(s)
     return bb.groupBy(LOAN, MONTH).agg(
-        F.min(s).alias(STATUS),
-        ((F.min(s) != F.max(s)) | ((F.count(s) > 0) & (F.count(s) < F.count(F.lit(1))))).alias("CONFLICT"),
+        F.max(map_values(s, STATUS_WEIGHTS)).alias("WEIGHT"),
+        (F.coalesce(F.min(F.when(s.isNotNull(), h)) != F.max(F.when(s.isNotNull(), h)), F.lit(False))
+         | ((F.count(s) > 0) & (F.count(s) < F.count(F.lit(1))))).alias("CONFLICT"),
     )
 
 
@@ -64,7 +69,7 @@ def loan_risk_table(bureau_balance: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     months = loan_months(bureau_balance)
     age = -F.col(MONTH)
-    weight = map_values(F.col(STATUS), STATUS_WEIGHTS)
+    weight = F.col("WEIGHT")
     positive = sorted({w for w in STATUS_WEIGHTS.values() if w > 0})
     per_loan = months.groupBy(LOAN).agg(
         F.max("CONFLICT").alias("_bad"),
@@ -164,7 +169,7 @@ def balance_history(bureau_balance: DataFrame, bureau: DataFrame, train: DataFra
     """
     months = loan_months(bureau_balance)
     ages = sorted(r[0] for r in months.select((-F.col(MONTH)).alias("a")).distinct().collect())
-    weight = map_values(F.col(STATUS), STATUS_WEIGHTS)
+    weight = F.col("WEIGHT")
     age = -F.col(MONTH)
     pivot = months.groupBy(LOAN).agg(
         F.max("CONFLICT").alias("_bad"),
@@ -552,8 +557,11 @@ def distinct_balance_rows(bureau_balance: DataFrame) -> DataFrame:
     """
     bb = bureau_balance.select(LOAN, MONTH, STATUS).repartition(LOAN)
     copies = bb.groupBy(LOAN, MONTH, STATUS).agg(F.count(F.lit(1)).alias("COPIES"))
+    s = F.col(STATUS)
+    h = F.xxhash64(s)
     per_month = bb.groupBy(LOAN, MONTH).agg(
-        ((F.count_distinct(STATUS) + F.max(F.col(STATUS).isNull().cast("int"))) > 1).cast("int").alias("CONFLICT")
+        (F.coalesce(F.min(F.when(s.isNotNull(), h)) != F.max(F.when(s.isNotNull(), h)), F.lit(False))
+         | ((F.count(s) > 0) & (F.count(s) < F.count(F.lit(1))))).cast("int").alias("CONFLICT")
     )
     return copies.join(per_month, [LOAN, MONTH], "inner").select(LOAN, MONTH, STATUS, "COPIES", "CONFLICT")
 
@@ -683,7 +691,7 @@ def loan_score_summary(months: DataFrame) -> DataFrame:
     loan's summary therefore only changes when its own months change.
     """
     age = -F.col(MONTH)
-    weight = map_values(F.col(STATUS), STATUS_WEIGHTS)
+    weight = F.col("WEIGHT")
     return months.groupBy(LOAN).agg(
         F.max("CONFLICT").alias("CONFLICT"),
         F.max(age).alias("MAX_AGE"),

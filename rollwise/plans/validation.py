@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rollwise.operators.folds import class_weights, shuffled_folds, stratified_folds, stratified_holdout
 from rollwise.operators.metrics import fold_auc_report
-from rollwise.operators.validation import LabelMeanScorer, cross_val_predict, error_analysis, fold_target_encoding
+from rollwise.operators.validation import LabelMeanScorer, error_analysis, fold_target_encoding
+from rollwise.session import cut_lineage
 from rollwise.sources.tables import Tables
 
 KEY = "SK_ID_CURR"
@@ -60,9 +61,8 @@ FROM application_train, c
 
 def label_mean_predictions(train: DataFrame, test: DataFrame, column: str = BASELINE_CATEGORY) -> DataFrame:
     """Cross-validated label-mean scores over the stratified folds."""
-    folded = stratified_folds(train, LABEL, KEY, N_FOLDS)
-    scorer = LabelMeanScorer(column, LABEL)
-    return cross_val_predict(folded, test, scorer.fit, N_FOLDS, key=KEY)
+    folded = cut_lineage(stratified_folds(train.select(KEY, LABEL, column), LABEL, KEY, N_FOLDS))
+    return LabelMeanScorer(column, LABEL).cross_val(folded, test.select(KEY, column), N_FOLDS, key=KEY)
 
 
 def run_cross_val_predict_label_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +116,8 @@ def run_fold_target_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rollwise.plans.application import TARGET_ENCODED_COLUMNS
 
     t = Tables(spark, tables_dir)
-    folded = stratified_folds(t.application_train, LABEL, KEY, N_FOLDS)
+    train = t.application_train.select(KEY, LABEL, *TARGET_ENCODED_COLUMNS)
+    folded = cut_lineage(stratified_folds(train, LABEL, KEY, N_FOLDS))
     return fold_target_encoding(folded, t.application_test, TARGET_ENCODED_COLUMNS, N_FOLDS, key=KEY)
 
 
