@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rollwise.functions.scalar import ratio
+
 DEFAULT_MAX_VALUES = 10_000
 
 
@@ -309,5 +311,5 @@ def max_normalize(df: DataFrame, column: str, out: str, subtract: bool = False)
     """``column / max`` or ``max - column`` with the table-wide maximum."""
     mx = df.agg(F.max(column).alias("_max"))
     d = df.crossJoin(F.broadcast(mx))
-    value = (F.col("_max") - F.col(column)) if subtract else F.col(column) / F.col("_max")
+    value = (F.col("_max") - F.col(column)) if subtract else ratio(F.col(column), F.col("_max"))
     return d.withColumn(out, value).drop("_max")

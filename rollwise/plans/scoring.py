@@ -301,3 +301,33 @@ def kernel_projection(
 
 def run_kernel_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kernel_projection(Tables(spark, tables_dir).application_train)
+
+
+# --- random search ---------------------------------------------------------------------
+
+
+def run_random_search_tuning(
+    spark: SparkSession, tables_dir: str, n_candidates: int = 200, parallelism: int = 4
+) -> DataFrame:
+    """Random search over boosted-tree parameters on the training table.
+
+    10% of each class is held out for early stopping, the rest split into
+    three stratified folds; the trials table is stored and the best candidate
+    refitted on all training rows.
+    """
+    from rollwise.operators.folds import stratified_holdout
+    from rollwise.operators.search import random_search
+
+    out = output_dir(spark, "random_search_tuning")
+    table = cut_lineage(assemble.training_table(Tables(spark, tables_dir)))
+    train, _ = assemble.split_by_label(table)
+    hold = stratified_holdout(train.select(KEY, LABEL), 0.1).select(KEY, "HOLDOUT")
+    fitting = train.join(hold, KEY).filter(F.col("HOLDOUT") == 0).select(KEY, LABEL)
+    folds = stratified_folds(fitting, LABEL, KEY, 3).select(KEY, "FOLD")
+    rows = train.join(hold, KEY).join(folds, KEY, "left").withColumn("FOLD", F.coalesce(F.col("FOLD"), F.lit(0)))
+    features = feature_columns(table, [KEY, LABEL])
+    vec, _ = feature_vectors(rows, rows.limit(0), features, [KEY, LABEL, "FOLD", "HOLDOUT"])
+    vec = cut_lineage(vec.withColumn(LABEL, F.col(LABEL).cast("double")))
+    trials, model, _ = random_search(vec, n_candidates=n_candidates, k=3, parallelism=parallelism)
+    model.write().save(f"{out}/best_model")
+    return write_table(trials, f"{out}/trials")
