@@ -224,6 +224,45 @@ def fit_factorize(
     return CodeModel(codes)
 
 
+def fit_codes_and_indicators(
+    df: DataFrame,
+    factorized: Sequence[str],
+    one_hot_columns: Sequence[str],
+    order: Sequence[Column],
+    nan_indicator: bool = False,
+    max_values: int = DEFAULT_MAX_VALUES,
+) -> tuple[CodeModel, OneHotModel]:
+    """Fit factorisation codes and one-hot indicators with a single job.
+
+    Every (column, value) pair gets its first position along ``order``; codes
+    follow first appearance, indicators the sorted values.
+    """
+    columns = list(factorized) + [c for c in one_hot_columns if c not in set(factorized)]
+    key = F.struct(*order)
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(c).cast("string").alias("VALUE")) for c in columns])
+    )
+    rows = (
+        df.select(key.alias("_order"), pairs.alias("_p"))
+        .select("_p.COLUMN_NAME", "_p.VALUE", "_order")
+        .filter(F.col("VALUE").isNotNull())
+        .groupBy("COLUMN_NAME", "VALUE")
+        .agg(F.min("_order").alias("_first"))
+        .limit(max_values + 1)
+        .collect()
+    )
+    if len(rows) > max_values:
+        raise ValueError(f"more than {max_values} distinct values in {columns}")
+    codes = {}
+    for c in factorized:
+        firsts = sorted((r for r in rows if r["COLUMN_NAME"] == c), key=lambda r: tuple(r["_first"]))
+        codes[c] = {r["VALUE"]: i for i, r in enumerate(firsts)}
+    vocab = {c: sorted(r["VALUE"] for r in rows if r["COLUMN_NAME"] == c) for c in one_hot_columns}
+    model = OneHotModel(vocab, nan_indicator)
+    check_unique_names([n for _, _, n in model.indicators()])
+    return CodeModel(codes), model
+
+
 # --- label-dependent encodings ---------------------------------------------
 
 

@@ -68,3 +68,23 @@ def test_staged_build_resumes_without_rebuilding(spark, small_dir):
     assert os.path.getmtime(os.path.join(build, STAGES[0].name)) == stamp
     again = staged_feature_build(spark, small_dir, build).collect()
     assert again == full
+
+
+def test_instalment_batch_replayed_after_a_stop_is_not_double_counted(spark, small_dir):
+    import shutil
+
+    payments = spark.read.parquet(os.path.join(small_dir, "installments_payments.parquet"))
+    parts = payments.randomSplit([0.4, 0.6], seed=9)
+    root = tempfile.mkdtemp()
+    store = InstalmentFeatureStore(spark, root)
+    store.apply(parts[0], 0)
+    store.apply(parts[1], 1)
+    # Simulate a stop after the state was written but before the batch was
+    # logged: the replayed batch must leave the state unchanged.
+    shutil.rmtree(os.path.join(root, "applied", "batch=1"))
+    assert store.apply(parts[1], 1)
+    got = {r["SK_ID_CURR"]: r for r in store.table().collect()}
+    for e in installment_features(payments).collect():
+        g = got[e["SK_ID_CURR"]]
+        assert g["INSTAL_COUNT"] == e["INSTAL_COUNT"]
+        assert g["INSTAL_AMT_PAYMENT_SUM"] == pytest.approx(e["INSTAL_AMT_PAYMENT_SUM"], rel=1e-9)
