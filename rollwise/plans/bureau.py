@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.scalar import flag_unless_equal, map_values, ratio
-from rollwise.operators.aggregate import share_columns, spec_columns, wide_to_long
+from rollwise.operators.aggregate import share_columns, spec_columns
 from rollwise.operators.encode import fit_vocabulary, string_columns
 from rollwise.operators.sequence import consecutive_diff
 from rollwise.sources.sinks import write_table

@@ -5,14 +5,12 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollwise.plans.assemble import STAGES, feature_table_roundtrip, staged_feature_build
 from rollwise.plans.history import installment_features
 from rollwise.sources.sinks import prediction_file_name, write_table
 from rollwise.sources.store import read_store, upsert
 from rollwise.streaming.installments import InstalmentFeatureStore
-from tests.conftest import data_root
 
 
 def test_feature_csv_round_trip_keeps_infinities_nulls_and_bits(spark):
