@@ -261,9 +261,10 @@ FROM b
 
 def loan_status_summary(bureau: DataFrame) -> DataFrame:
     """Loan counts by status, mean start gap and mean planned loan length."""
-    gaps = loan_start_gaps(bureau.select(LOAN, CURR, "DAYS_CREDIT"))
-    extra = bureau.select(LOAN, "CREDIT_ACTIVE", "DAYS_CREDIT_ENDDATE")
-    rows = gaps.join(extra, LOAN, "inner")
+    rows = consecutive_diff(
+        bureau.select(LOAN, CURR, "DAYS_CREDIT", "CREDIT_ACTIVE", "DAYS_CREDIT_ENDDATE"),
+        CURR, "DAYS_CREDIT", LOAN, descending=True, out="DAYS_DIFF",
+    )
     status = F.col("CREDIT_ACTIVE")
     return rows.groupBy(CURR).agg(
         F.count(F.lit(1)).alias("BUREAU_NUMBER_OF_LOANS"),
@@ -342,13 +343,20 @@ def credit_history_features(bureau: DataFrame, scores: DataFrame, bucket_width:
     risk scores. All of it is one aggregation over the loans, which carry
     their two gaps (ordered scans) and their score (join on the loan key).
     """
-    starts = loan_start_gaps(bureau, bucket_width).select(LOAN, "DAYS_DIFF")
-    ends = loan_end_gaps(bureau, bucket_width).select(LOAN, "QUALIFIES", "DAYS_ENDDATE_DIFF")
-    loans = (
-        bureau.join(starts, LOAN, "left")
-        .join(ends, LOAN, "left")
-        .join(scores.select(LOAN, "RISK_SCORE"), LOAN, "left")
+    needed = [LOAN, CURR, "DAYS_CREDIT", "DAYS_CREDIT_ENDDATE", "CREDIT_TYPE", "CREDIT_ACTIVE",
+              "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_OVERDUE", "CNT_CREDIT_PROLONG"]
+    # The loans carry their own columns through both ordered scans, so no
+    # join back to the loan table is needed.
+    starts = consecutive_diff(
+        bureau.select(*needed), CURR, "DAYS_CREDIT", LOAN, descending=True, out="DAYS_DIFF",
+        bucket_width=bucket_width,
+    ).withColumn("QUALIFIES", end_qualifies().cast("int"))
+    open_loans = consecutive_diff(
+        starts.filter(F.col("QUALIFIES") == 1), CURR, "DAYS_CREDIT_ENDDATE", LOAN, descending=False,
+        out="DAYS_ENDDATE_DIFF", bucket_width=bucket_width,
     )
+    others = starts.filter(F.col("QUALIFIES") == 0).withColumn("DAYS_ENDDATE_DIFF", F.lit(None).cast("long"))
+    loans = open_loans.unionByName(others).join(scores.select(LOAN, "RISK_SCORE"), LOAN, "left")
     q = F.col("QUALIFIES") == 1
     end_gap = F.col("DAYS_ENDDATE_DIFF").cast("double")
     gap = F.col("DAYS_DIFF").cast("double")
