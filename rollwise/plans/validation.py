@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rollwise.operators.folds import class_weights, shuffled_folds, stratified_folds, stratified_holdout
 from rollwise.operators.metrics import fold_auc_report
 from rollwise.operators.validation import LabelMeanScorer, error_analysis, fold_target_encoding
-from rollwise.session import cut_lineage
+from rollwise.session import cut_lineage, output_dir
+from rollwise.sources.sinks import write_table
 from rollwise.sources.tables import Tables
 
 KEY = "SK_ID_CURR"
@@ -66,16 +67,13 @@ def label_mean_predictions(train: DataFrame, test: DataFrame, column: str = BASE
 
 
 def run_cross_val_predict_label_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the cross-validated label-mean scores and their fold AUC report."""
     t = Tables(spark, tables_dir)
-    return label_mean_predictions(t.application_train, t.application_test)
-
-
-def label_mean_fold_aucs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-fold AUC report of the label-mean baseline."""
-    t = Tables(spark, tables_dir)
-    preds = label_mean_predictions(t.application_train, t.application_test)
+    out = output_dir(spark, "cross_val_predict_label_mean")
+    preds = write_table(label_mean_predictions(t.application_train, t.application_test), f"{out}/predictions")
     scored = preds.filter(F.col("DATASET") == "train").join(t.application_train.select(KEY, LABEL), KEY)
-    return fold_auc_report(scored, "SCORE", LABEL, "FOLD")
+    write_table(fold_auc_report(scored, "SCORE", LABEL, "FOLD"), f"{out}/fold_auc")
+    return preds
 
 
 CROSS_VAL_PREDICT_LABEL_MEAN_SQL = (
