@@ -153,3 +153,14 @@ def test_pairwise_correlation_and_pruning(spark):
     assert corr[("a", "k")]["CORR"] is None
     dropped = {r["COLUMN_NAME"]: r["PARTNER"] for r in prune_correlated(pairwise_correlation(df, list(pdf.columns))).collect()}
     assert dropped == {"a": "b"}
+
+
+def test_strict_completeness_check_names_incomplete_columns(spark, medium_dir):
+    from rollwise.operators.profile import IncompleteTableError
+    from rollwise.plans.application import run_completeness_check
+
+    report = run_completeness_check(spark, medium_dir).collect()
+    assert report and all(r["MISSING_COUNT"] > 0 for r in report)
+    with pytest.raises(IncompleteTableError) as err:
+        run_completeness_check(spark, medium_dir, strict=True)
+    assert all(r["COLUMN_NAME"] in str(err.value) for r in report)
