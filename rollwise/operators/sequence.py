@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 LONG_MAX = (1 << 63) - 1
 
@@ -45,14 +46,22 @@ def ordered_scan(
     """
     by = _names(by)
     b = f"{prefix}_bucket"
-    g = f"{prefix}_group"
     rn = f"{prefix}_rn"
-    # One non-null surrogate for the group: struct equality treats missing
-    # fields as equal, so a missing key forms its own group, and plain
-    # equality joins can reuse the partitioning of the windows.
-    group = F.struct(*[F.col(k) for k in by]) if by else F.struct(F.lit(0).alias("_all"))
-    d = df.withColumn(g, group).withColumn(b, bucket)
-    w_in = Window.partitionBy(g, b).orderBy(*order)
+    # Non-null surrogates of the group key: each key column becomes its value
+    # with missing replaced by a default, plus a missing flag, so a missing key
+    # forms its own group and plain equality joins can reuse the partitioning
+    # of the windows.
+    surrogate = {}
+    for i, k in enumerate(by):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        surrogate[f"{prefix}_g{i}"] = F.coalesce(F.col(k), default)
+        surrogate[f"{prefix}_n{i}"] = F.col(k).isNull()
+    if not surrogate:
+        surrogate[f"{prefix}_g0"] = F.lit(0)
+    keys = list(surrogate)
+    d = df.withColumns(surrogate).withColumn(b, bucket)
+    w_in = Window.partitionBy(*keys, b).orderBy(*order)
     w_in_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = [F.row_number().over(w_in).alias(rn)]
     inner += [F.lag(F.col(c)).over(w_in).alias(f"{prefix}_lag_{c}") for c in previous]
@@ -64,15 +73,15 @@ def ordered_scan(
     summary_aggs = [F.max(rn).alias(f"{prefix}_size")]
     summary_aggs += [F.max_by(F.col(c), F.col(rn)).alias(f"{prefix}_last_{c}") for c in previous]
     summary_aggs += [F.sum(F.col(c)).alias(f"{prefix}_tot_{c}") for c in running]
-    summary = d.groupBy(g, b).agg(*summary_aggs)
-    w_b = Window.partitionBy(g).orderBy(b)
+    summary = d.groupBy(*keys, b).agg(*summary_aggs)
+    w_b = Window.partitionBy(*keys).orderBy(b)
     w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum(f"{prefix}_size").over(w_before), F.lit(0)).alias(f"{prefix}_off")]
     carried += [F.lag(f"{prefix}_last_{c}").over(w_b).alias(f"{prefix}_carry_{c}") for c in previous]
     carried += [F.sum(f"{prefix}_tot_{c}").over(w_before).alias(f"{prefix}_base_{c}") for c in running]
-    summary = summary.select(F.col(g).alias(f"{prefix}_k_g"), F.col(b).alias(f"{prefix}_k_b"), *carried)
+    summary = summary.select(*[F.col(k).alias(f"{k}_s") for k in keys], F.col(b).alias(f"{b}_s"), *carried)
 
-    cond = (d[g] == summary[f"{prefix}_k_g"]) & (d[b] == summary[f"{prefix}_k_b"])
+    cond = [d[k] == summary[f"{k}_s"] for k in keys] + [d[b] == summary[f"{b}_s"]]
     out = d.join(summary, on=cond, how="inner")
     cols = [F.col(c) for c in df.columns]
     for c in previous:
