@@ -71,3 +71,23 @@ def run_prune_correlated(spark: SparkSession, tables_dir: str) -> DataFrame:
     derived = application_derived_columns(t.application_train, t.application_test)
     corr = pairwise_correlation(derived, DERIVED_COLUMNS)
     return prune_correlated(corr, threshold=1.0, slack=1e-12, protected=["SK_ID_CURR", "TARGET"])
+
+
+def _category_by_label_sql() -> str:
+    from rollwise.sources.schemas import schema_of
+    from pyspark.sql.types import StringType
+
+    text = [f.name for f in schema_of("application_train").fields if isinstance(f.dataType, StringType)]
+    parts = [
+        f"SELECT '{c}' AS COLUMN_NAME, {c} AS VALUE, TARGET FROM application_train" for c in text
+    ]
+    return (
+        "WITH l AS (" + "\nUNION ALL ".join(parts) + "),\n"
+        "n AS (SELECT TARGET AS t, count(*) AS rows_with_label FROM application_train GROUP BY TARGET)\n"
+        "SELECT COLUMN_NAME, VALUE, TARGET, count(*) AS APPLICATIONS,\n"
+        "       count(*) / max(n.rows_with_label) AS SHARE_OF_LABEL\n"
+        "FROM l JOIN n ON l.TARGET IS NOT DISTINCT FROM n.t GROUP BY COLUMN_NAME, VALUE, TARGET"
+    )
+
+
+CATEGORY_BY_LABEL_SQL = _category_by_label_sql()
