@@ -27,7 +27,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words of up to this many bytes are merged by rescanning their ranks.
 SHORT_WORD = 96
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 NO_RANK = 1 << 60
 
 
@@ -163,9 +163,9 @@ class Encoder(dict):
 
     def learn(self, texts: list[str]) -> None:
         """Encode, all together, the stretches and words that these texts bring in."""
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.known.clear()
+        for memory in (self, self.known):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         new = [s for s in set().union(*(t.split(" ") for t in texts)) if s not in self]
         words = list(map(self.words, map(" ".__add__, new)))
         self.known.update(self.vocabulary.encode_words(list(set().union(*words).difference(self.known))))

@@ -25,7 +25,7 @@ from rollwise.session import output_dir
 #: Bits per key left to place, on each level of the hash.
 ROOM = 2
 #: Distinct stretches of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 MANIFEST = "file string, first_key long, n_docs long, n_ids long"
 
 
