@@ -20,6 +20,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollwise.llm.spill import open_folder
 from rollwise.session import output_dir
 
 #: Bits per key left to place, on each level of the hash.
@@ -104,13 +105,6 @@ class WordEncoder(dict):
             yield from (b"".join(map(self.__getitem__, stretches)) for stretches in group)
 
 
-def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and path of a folder that all executors share."""
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        uri = "file://" + uri.removeprefix("file:")
-    return pafs.FileSystem.from_uri(uri)
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every document, end it with ``end_id`` and write the ids to ``folder`` in key order.
 
