@@ -33,4 +33,5 @@ def fit_once(sample: DataFrame, fit: Callable[[list[bytes], list[int]], bytes])
         rows = sorted(r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         yield pa.RecordBatch.from_pylist([{"model": fit([r[1] for r in rows], [r[2] for r in rows])}])
 
-    return bytes(sample.repartition(1).mapInArrow(train, "model binary").first()[0])
+    model = sample.repartition(1).mapInArrow(train, "model binary").first()
+    return bytes(model[0]) if model else fit([], [])  # Spark runs no task for a table known to be empty

@@ -64,7 +64,8 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(values) + 63) // 64 * 64, np.uint64)
     padded[: len(values)] = values
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0])
+    packed = np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little"))
+    return np.ascontiguousarray(packed.view(np.uint64)[:, :, 0])
 
 
 def within(planes: np.ndarray, queries: np.ndarray, blocks: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
