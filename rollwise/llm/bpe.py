@@ -27,7 +27,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words of up to this many bytes are merged by rescanning their ranks.
 SHORT_WORD = 96
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 NO_RANK = 1 << 60
 
 
@@ -242,13 +242,17 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array([*Vocabulary(source).tokens, b""], pa.large_binary())
         for batch in batches:
-            flat = np.asarray(batch.flatten().fill_null(-1), dtype=np.int64)
-            flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
-            pieces = tokens.take(pa.array(flat))
-            ends = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
-            data = memoryview(pieces.buffers()[2] or b"")
-            cuts = ends[np.cumsum([0, *batch.value_lengths().fill_null(0).to_pylist()])].tolist()
-            yield pa.array([bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
+            texts = []
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                flat = np.asarray(part.flatten().fill_null(-1), dtype=np.int64)
+                flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
+                pieces = tokens.take(pa.array(flat))
+                ends = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
+                data = memoryview(pieces.buffers()[2] or b"")
+                cuts = ends[np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])].tolist()
+                texts += [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+            yield pa.array(texts, pa.string())
 
     return docs.withColumn(text, decoded(F.col(ids)))
 

@@ -28,7 +28,7 @@ GRAM = 32
 #: The first pass marks hashes in RANGES tables of SLOTS flags; a slot shared by chance only sends a run more.
 RANGES, SLOTS = 256, 1 << 20
 #: Bytes of text handled at once, and bytes of runs that one bucket is to hold.
-CHUNK, BUCKET = 4 << 20, 8 << 20
+CHUNK, BUCKET = 1 << 20, 4 << 20
 #: Memory for the queues of one sort.
 QUEUES = 256 << 20
 RUNS = "bucket long, docs binary, starts binary, sizes binary, data binary"
