@@ -1,10 +1,9 @@
 """Categorical encoders and fitted numeric transforms.
 
-Each encoder has a distributed *fit* that yields small state (a vocabulary, a
-code table, per-column statistics) and a *transform* that is a projection or
-a join with that state. Fitted state is bounded: vocabularies larger than
-``max_values`` are refused instead of being collected, and only such checked
-tables are broadcast.
+Each encoder has a distributed *fit* and a *transform* that is a projection or a
+join with the fitted state. Codes and category statistics stay distributed
+tables, whatever their size, and Spark picks the join. Only vocabularies are
+collected, because each of their values becomes a column of the result.
 """
 
 from __future__ import annotations
@@ -12,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rollwise.functions.scalar import ratio
-
-DEFAULT_MAX_VALUES = 10_000
+from rollwise.session import cut_lineage
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -34,23 +32,16 @@ def _unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(pairs.alias("_p")).select("_p.COLUMN_NAME", "_p.VALUE")
 
 
-def fit_vocabulary(
-    df: DataFrame, columns: Sequence[str], max_values: int = DEFAULT_MAX_VALUES
-) -> dict[str, list[str]]:
+def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each column, from one distributed job.
 
-    Values compare verbatim and sort by code point. Fails when the columns hold
-    more than ``max_values`` distinct values together, since the vocabulary is
-    collected to the driver and becomes part of every plan that uses it.
+    Values compare verbatim and sort by code point. They are collected, as each
+    stands for a column of the tables built from them.
     """
     vocab: dict[str, list[str]] = {c: [] for c in columns}
     if not columns:
         return vocab
-    rows = (
-        _unpivot_values(df, columns).filter(F.col("VALUE").isNotNull()).distinct().limit(max_values + 1).collect()
-    )
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {list(columns)}; refusing to collect them")
+    rows = _unpivot_values(df, columns).filter(F.col("VALUE").isNotNull()).distinct().collect()
     for r in rows:
         vocab[r["COLUMN_NAME"]].append(r["VALUE"])
     for c in vocab:
@@ -71,15 +62,13 @@ def indicator_names(
     return out
 
 
-def check_unique_names(names: Sequence[str], existing: Sequence[str] = ()) -> None:
-    """Fail when generated names collide with each other or with ``existing``.
-
-    Spark resolves names case-insensitively by default, so the check is too.
-    """
-    seen: dict[str, str] = {n.lower(): n for n in existing}
+def check_unique_names(names: Sequence[str], existing: Sequence[str] = (), case_sensitive: bool = False) -> None:
+    """Fail when generated names collide with each other or with ``existing``."""
+    fold = str if case_sensitive else str.lower
+    seen: dict[str, str] = {fold(n): n for n in existing}
     clashes = []
     for n in names:
-        k = n.lower()
+        k = fold(n)
         if k in seen:
             clashes.append((seen[k], n))
         seen[k] = n
@@ -109,7 +98,7 @@ class OneHotModel:
         """Replace (or, with ``keep_original``, extend) the text columns by indicators."""
         names = [n for _, _, n in self.indicators()]
         kept = [c for c in df.columns if keep_original or c not in self.vocabulary]
-        check_unique_names(names, kept)
+        check_unique_names(names, kept, df.sparkSession.conf.get("spark.sql.caseSensitive") == "true")
         return df.select(*[F.col(f"`{c}`") for c in kept], *self.columns())
 
     def vocabulary_table(self, spark) -> DataFrame:
@@ -125,13 +114,14 @@ def fit_one_hot(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     nan_indicator: bool = True,
-    max_values: int = DEFAULT_MAX_VALUES,
 ) -> OneHotModel:
-    """Fit indicators for ``columns`` (default: every text column)."""
+    """Fit indicators for ``columns`` (default: every text column).
+
+    Values that differ in case only are indicators of their own. Building columns
+    from them needs a session that tells such names apart (``spark.sql.caseSensitive``).
+    """
     columns = string_columns(df) if columns is None else list(columns)
-    model = OneHotModel(fit_vocabulary(df, columns, max_values), nan_indicator)
-    check_unique_names([n for _, _, n in model.indicators()])
-    return model
+    return OneHotModel(fit_vocabulary(df, columns), nan_indicator)
 
 
 def one_hot(
@@ -163,65 +153,58 @@ def bounded_categoricals(df: DataFrame, low: int = 3, high: int = 30) -> list[st
 
 @dataclass(frozen=True)
 class CodeModel:
-    """Integer code per value of each column; missing and unseen give -1."""
+    """Integer codes as a table (COLUMN_NAME, VALUE, CODE); missing and unseen values give -1."""
 
-    codes: dict[str, dict[str, int]]
-
-    def column(self, column: str) -> Column:
-        mapping = self.codes[column]
-        if not mapping:
-            return F.lit(-1)
-        pairs = []
-        for v, code in mapping.items():
-            pairs += [F.lit(v), F.lit(code)]
-        return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(column)), F.lit(-1))
+    columns: list[str]
+    codes: DataFrame
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({c: self.column(c).cast("int") for c in self.codes})
+        for c in self.columns:
+            own = self.codes.filter(F.col("COLUMN_NAME") == c).select(F.col("VALUE").alias("_value"), F.col("CODE").alias("_code"))
+            df = df.join(own, F.col(f"`{c}`") == F.col("_value"), "left")
+            df = df.withColumn(c, F.coalesce("_code", F.lit(-1))).drop("_value", "_code")
+        return df
+
 
-    def table(self, spark) -> DataFrame:
-        rows = [(c, v, code) for c, m in self.codes.items() for v, code in m.items()]
-        return spark.createDataFrame(rows, "COLUMN_NAME string, VALUE string, CODE int")
+def number_values(values: DataFrame, order: str) -> DataFrame:
+    """Number the values of each column from 0 along ``order``: (COLUMN_NAME, VALUE, CODE).
+
+    The rows are dealt out in ranges of the order and numbered within each range; only
+    the ranges' row counts are summed up in sequence, so no task sees all values.
+    """
+    ranged = values.repartitionByRange("COLUMN_NAME", order).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    so_far = Window.partitionBy("COLUMN_NAME").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    before = ranged.groupBy("COLUMN_NAME", "_range").count().withColumn("_before", F.sum("count").over(so_far) - F.col("count"))
+    within = F.row_number().over(Window.partitionBy("COLUMN_NAME", "_range").orderBy(order))
+    numbered = ranged.withColumn("_n", within).join(before, ["COLUMN_NAME", "_range"])
+    return numbered.select("COLUMN_NAME", "VALUE", (F.col("_before") + F.col("_n") - 1).cast("int").alias("CODE"))
 
 
 def fit_label_codes(df: DataFrame, columns: Sequence[str] | None = None) -> CodeModel:
     """0-based rank of each distinct non-null value in code-point order."""
     columns = string_columns(df) if columns is None else list(columns)
-    vocab = fit_vocabulary(df, columns)
-    return CodeModel({c: {v: i for i, v in enumerate(vals)} for c, vals in vocab.items()})
+    if not columns:
+        return CodeModel([], df.sparkSession.createDataFrame([], "COLUMN_NAME string, VALUE string, CODE int"))
+    values = _unpivot_values(df, columns).filter(F.col("VALUE").isNotNull()).distinct()
+    return CodeModel(columns, cut_lineage(number_values(values, "VALUE")))
 
 
-def fit_factorize(
-    df: DataFrame, columns: Sequence[str], order: Sequence[Column], max_values: int = DEFAULT_MAX_VALUES
-) -> CodeModel:
-    """0-based code by order of first appearance along ``order``.
+def first_appearances(df: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """(COLUMN_NAME, VALUE, _first): the first position of every non-null value along ``order``.
 
-    One job for all columns: rows are unpivoted to (column, value, position)
-    and each value's first position is a grouped ``min``, combined before the
-    shuffle, so no global sort is needed.
+    Positions are grouped minima, combined before the shuffle, so rows need no global sort.
     """
-    codes: dict[str, dict[str, int]] = {c: {} for c in columns}
-    if not columns:
-        return CodeModel(codes)
-    key = F.struct(*order)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(c).cast("string").alias("VALUE")) for c in columns])
     )
-    firsts = (
-        df.select(key.alias("_order"), pairs.alias("_p"))
-        .select("_p.COLUMN_NAME", "_p.VALUE", "_order")
-        .filter(F.col("VALUE").isNotNull())
-        .groupBy("COLUMN_NAME", "VALUE")
-        .agg(F.min("_order").alias("_first"))
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(firsts) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {list(columns)}")
-    for c in columns:
-        rows = sorted((r for r in firsts if r["COLUMN_NAME"] == c), key=lambda r: tuple(r["_first"]))
-        codes[c] = {r["VALUE"]: i for i, r in enumerate(rows)}
-    return CodeModel(codes)
+    rows = df.select(F.struct(*order).alias("_order"), pairs.alias("_p")).select("_p.COLUMN_NAME", "_p.VALUE", "_order")
+    return rows.filter(F.col("VALUE").isNotNull()).groupBy("COLUMN_NAME", "VALUE").agg(F.min("_order").alias("_first"))
+
+
+def fit_factorize(df: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> CodeModel:
+    """0-based code by order of first appearance along ``order``, from one pass over the rows."""
+    return CodeModel(list(columns), cut_lineage(number_values(first_appearances(df, columns, order), "_first")))
 
 
 def fit_codes_and_indicators(
@@ -230,37 +213,18 @@ def fit_codes_and_indicators(
     one_hot_columns: Sequence[str],
     order: Sequence[Column],
     nan_indicator: bool = False,
-    max_values: int = DEFAULT_MAX_VALUES,
 ) -> tuple[CodeModel, OneHotModel]:
-    """Fit factorisation codes and one-hot indicators with a single job.
+    """Fit factorisation codes and one-hot indicators from one pass over the rows.
 
-    Every (column, value) pair gets its first position along ``order``; codes
-    follow first appearance, indicators the sorted values.
+    Codes follow first appearance, indicators the sorted values.
     """
     columns = list(factorized) + [c for c in one_hot_columns if c not in set(factorized)]
-    key = F.struct(*order)
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(c).cast("string").alias("VALUE")) for c in columns])
-    )
-    rows = (
-        df.select(key.alias("_order"), pairs.alias("_p"))
-        .select("_p.COLUMN_NAME", "_p.VALUE", "_order")
-        .filter(F.col("VALUE").isNotNull())
-        .groupBy("COLUMN_NAME", "VALUE")
-        .agg(F.min("_order").alias("_first"))
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {columns}")
-    codes = {}
-    for c in factorized:
-        firsts = sorted((r for r in rows if r["COLUMN_NAME"] == c), key=lambda r: tuple(r["_first"]))
-        codes[c] = {r["VALUE"]: i for i, r in enumerate(firsts)}
-    vocab = {c: sorted(r["VALUE"] for r in rows if r["COLUMN_NAME"] == c) for c in one_hot_columns}
-    model = OneHotModel(vocab, nan_indicator)
-    check_unique_names([n for _, _, n in model.indicators()])
-    return CodeModel(codes), model
+    firsts = cut_lineage(first_appearances(df, columns, order))
+    codes = cut_lineage(number_values(firsts.filter(F.col("COLUMN_NAME").isin(*factorized)), "_first"))
+    vocab: dict[str, list[str]] = {c: [] for c in one_hot_columns}
+    for r in firsts.filter(F.col("COLUMN_NAME").isin(*one_hot_columns)).select("COLUMN_NAME", "VALUE").collect():
+        vocab[r["COLUMN_NAME"]].append(r["VALUE"])
+    return CodeModel(list(factorized), codes), OneHotModel({c: sorted(v) for c, v in vocab.items()}, nan_indicator)
 
 
 # --- label-dependent encodings ---------------------------------------------
@@ -286,25 +250,22 @@ def target_encode(
     min_samples_leaf: float = 1.0,
     smoothing: float = 1.0,
     suffix: str = "_TE",
-    max_values: int = DEFAULT_MAX_VALUES,
 ) -> DataFrame:
     """Replace categories by a smoothed label mean learned from ``train`` only.
 
     A category with n rows and label mean m gets ``w m + (1 - w) p`` with
     ``w = 1 / (1 + exp(-(n - k) / f))`` and p the overall label mean; a
     category absent from ``train`` gets p. The fitted tables hold one row per
-    category and are checked against ``max_values`` before broadcasting.
+    category and join like any other table.
     """
     prior = train.agg(F.avg(F.col(label).cast("double")).alias("_p"))
     out = apply_to.crossJoin(F.broadcast(prior))
     for c in columns:
         stats = target_statistics(train, c, label)
-        if stats.limit(max_values + 1).count() > max_values:
-            raise ValueError(f"more than {max_values} categories in {c}")
         stats = stats.select(
             F.col("_cat").alias(f"_cat_{c}"), F.col("_n").alias(f"_n_{c}"), (F.col("_s") / F.col("_n")).alias(f"_m_{c}")
         )
-        out = out.join(F.broadcast(stats), F.col(c).eqNullSafe(F.col(f"_cat_{c}")), "left")
+        out = out.join(stats, F.col(c).eqNullSafe(F.col(f"_cat_{c}")), "left")
         w = smoothing_weight(F.col(f"_n_{c}"), min_samples_leaf, smoothing)
         value = F.when(F.col(f"_n_{c}").isNull(), F.col("_p")).otherwise(
             w * F.col(f"_m_{c}") + (F.lit(1.0) - w) * F.col("_p")

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.operators.encode import DEFAULT_MAX_VALUES
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -56,26 +55,22 @@ class LabelMeanScorer:
     """Scores a row by the mean label of its category in the fitted rows.
 
     Missing is a category of its own; an unseen category gets the mean label
-    of all fitted rows. The fitted table has one row per category and is
-    checked against ``max_values`` before it is broadcast.
+    of all fitted rows. The fitted table has one row per category.
     """
 
     column: str
     label: str = "TARGET"
-    max_values: int = DEFAULT_MAX_VALUES
 
     def fit(self, rows: DataFrame) -> Scorer:
         means = rows.groupBy(F.col(self.column).alias("_cat")).agg(
             F.avg(F.col(self.label).cast("double")).alias("_m")
         )
-        if means.limit(self.max_values + 1).count() > self.max_values:
-            raise ValueError(f"more than {self.max_values} categories in {self.column}")
         prior = rows.agg(F.avg(F.col(self.label).cast("double")).alias("_p"))
         column = self.column
 
         def score(df: DataFrame, out: str = "SCORE") -> DataFrame:
             j = df.crossJoin(F.broadcast(prior)).join(
-                F.broadcast(means), F.col(column).eqNullSafe(F.col("_cat")), "left"
+                means, F.col(column).eqNullSafe(F.col("_cat")), "left"
             )
             return j.withColumn(out, F.coalesce(F.col("_m"), F.col("_p"))).drop("_cat", "_m", "_p")
 
@@ -86,8 +81,7 @@ class LabelMeanScorer:
         """The k fold models from one aggregation by (category, fold).
 
         The model that leaves out fold f sees, per category, the overall label
-        count and sum minus those of fold f; categories and folds are few, so
-        every fitted table is small and broadcast. Same result as fitting
+        count and sum minus those of fold f. Same result as fitting
         :meth:`fit` once per fold.
         """
         lbl = F.col(self.label).cast("double")
@@ -95,8 +89,6 @@ class LabelMeanScorer:
         per = train.groupBy(cat.alias("_cat"), F.col(fold).alias("_f")).agg(
             F.count(F.lit(1)).alias("_n"), F.sum(lbl).alias("_s")
         )
-        if per.limit(self.max_values * k + 1).count() > self.max_values * k:
-            raise ValueError(f"more than {self.max_values} categories in {self.column}")
         folds = per.groupBy("_f").agg(F.sum("_n").alias("_fn"), F.sum("_s").alias("_fs"))
         totals = folds.agg(F.sum("_fn").alias("_an"), F.sum("_fs").alias("_as"))
         priors = folds.crossJoin(totals).select(
@@ -114,7 +106,7 @@ class LabelMeanScorer:
             ).otherwise(F.col("_prior")).alias("_m"),
         )
         scored_train = (
-            train.join(F.broadcast(models), cat.eqNullSafe(F.col("_cat")) & (F.col(fold) == F.col("_f")), "left")
+            train.join(models, cat.eqNullSafe(F.col("_cat")) & (F.col(fold) == F.col("_f")), "left")
             .join(F.broadcast(priors.withColumnRenamed("_f", "_pf")), F.col(fold) == F.col("_pf"))
             .select(key, F.lit("train").alias("DATASET"), F.col(fold).cast("int").alias(fold),
                     F.coalesce(F.col("_m"), F.col("_prior")).alias("SCORE"))
@@ -122,7 +114,7 @@ class LabelMeanScorer:
         test_models = models.groupBy("_cat").agg(F.avg("_m").alias("_tm"))
         unseen = priors.agg(F.avg("_prior").alias("_up"))
         scored_test = (
-            test.join(F.broadcast(test_models), cat.eqNullSafe(F.col("_cat")), "left")
+            test.join(test_models, cat.eqNullSafe(F.col("_cat")), "left")
             .crossJoin(F.broadcast(unseen))
             .select(key, F.lit("test").alias("DATASET"), F.lit(None).cast("int").alias(fold),
                     F.coalesce(F.col("_tm"), F.col("_up")).alias("SCORE"))
@@ -149,7 +141,6 @@ def fold_target_encoding(
     fold: str = "FOLD",
     min_samples_leaf: float = 1.0,
     smoothing: float = 1.0,
-    max_values: int = DEFAULT_MAX_VALUES,
 ) -> DataFrame:
     """Out-of-fold smoothed target encoding.
 
@@ -172,8 +163,6 @@ def fold_target_encoding(
         per = train.groupBy(F.col(c).alias("_cat"), F.col(fold).alias("_f")).agg(
             F.count(F.lit(1)).alias("_n"), F.sum(lbl).alias("_s")
         )
-        if per.limit(max_values * k + 1).count() > max_values * k:
-            raise ValueError(f"more than {max_values} categories in {c}")
         tot = per.groupBy("_cat").agg(F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"))
         folds = priors.select(F.col("_pf").alias("_f"))
         grid = tot.crossJoin(folds)
@@ -185,7 +174,7 @@ def fold_target_encoding(
             (F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0))).alias("_os"),
         ).filter(F.col("_on") > 0)
         w = smoothing_weight(F.col("_on"), min_samples_leaf, smoothing)
-        tr = tr.join(F.broadcast(oof), F.col(c).eqNullSafe(F.col("_cat")) & (F.col(fold) == F.col("_f")), "left")
+        tr = tr.join(oof, F.col(c).eqNullSafe(F.col("_cat")) & (F.col(fold) == F.col("_f")), "left")
         tr = tr.withColumn(
             f"{c}_TE",
             F.when(F.col("_on").isNull(), F.col("_prior")).otherwise(
@@ -193,7 +182,7 @@ def fold_target_encoding(
             ),
         ).drop("_cat", "_f", "_on", "_os")
         wt = smoothing_weight(F.col("_tn"), min_samples_leaf, smoothing)
-        te = te.join(F.broadcast(tot), F.col(c).eqNullSafe(F.col("_cat")), "left")
+        te = te.join(tot, F.col(c).eqNullSafe(F.col("_cat")), "left")
         te = te.withColumn(
             f"{c}_TE",
             F.when(F.col("_tn").isNull(), F.col("_prior")).otherwise(

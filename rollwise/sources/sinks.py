@@ -62,6 +62,8 @@ CSV_OPTIONS = {
     "nanValue": "NaN",
     "escape": '"',
     "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

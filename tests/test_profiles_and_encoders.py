@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rollwise.operators.encode import fit_label_codes, fit_one_hot, fit_vocabulary, target_encode
+from rollwise.operators.encode import fit_factorize, fit_label_codes, fit_one_hot, fit_vocabulary, target_encode
 from rollwise.operators.folds import class_weights, shuffled_folds, stratified_folds, stratified_holdout
 from rollwise.operators.metrics import roc_auc
 from rollwise.operators.profile import (
@@ -73,24 +73,26 @@ def test_one_hot_vocabulary_order_and_collisions(spark):
     assert names == ["c1_Z", "c1_a b", "c1_b", "c1_nan", "c2_x", "c2_nan"]
     out = model.transform(df).collect()
     assert [r["c2_nan"] for r in out] == [0, 1, 0]
-    # Spark resolves names case-insensitively, so indicators differing only
-    # in case would be ambiguous: the fit refuses them.
-    clash = spark.createDataFrame([("x",), ("X",)], "c string")
-    with pytest.raises(ValueError):
-        fit_one_hot(clash, nan_indicator=False)
+    # Values that differ in case only are indicators of their own.
+    both = fit_one_hot(spark.createDataFrame([("Cash",), ("cash",)], "c string"), nan_indicator=False)
+    assert [n for _, _, n in both.indicators()] == ["c_Cash", "c_cash"]
 
 
-def test_vocabulary_refuses_unbounded_collection(spark):
-    df = spark.range(0, 50).select(F.col("id").cast("string").alias("v"))
-    with pytest.raises(ValueError):
-        fit_vocabulary(df, ["v"], max_values=10)
+def test_encoders_take_many_categories(spark):
+    rows = spark.range(20_000).select(F.format_string("v%05d", "id").alias("v"), (F.col("id") % 2).cast("int").alias("TARGET"))
+    assert len(fit_vocabulary(rows, ["v"])["v"]) == 20_000
+    coded = fit_label_codes(rows, ["v"]).transform(rows.withColumn("own", F.substring("v", 2, 5).cast("int")))
+    assert coded.filter("v = own").count() == 20_000
+    factorized = fit_factorize(rows, ["v"], [-F.substring("v", 2, 5).cast("int")])
+    assert factorized.codes.filter("CODE = 19999 - cast(substring(VALUE, 2, 5) as int)").count() == 20_000
+    assert target_encode(rows, rows, ["v"]).filter("v_TE > 0.5").count() == 10_000
 
 
 def test_label_codes_are_gapless_and_missing_is_minus_one(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "c string")
     model = fit_label_codes(df)
-    assert model.codes == {"c": {"a": 0, "b": 1}}
-    assert [r["c"] for r in model.transform(df).collect()] == [1, 0, -1, 1]
+    assert {tuple(r) for r in model.codes.collect()} == {("c", "a", 0), ("c", "b", 1)}
+    assert sorted(r["c"] for r in model.transform(df).collect()) == [-1, 0, 1, 1]
 
 
 def test_target_encoding_uses_smoothed_formula(spark):

@@ -8,6 +8,7 @@ import pytest
 
 from rollwise.plans.assemble import STAGES, feature_table_roundtrip, staged_feature_build
 from rollwise.plans.history import installment_features
+from rollwise.sources import sinks
 from rollwise.sources.sinks import prediction_file_name, write_table
 from rollwise.sources.store import read_store, upsert
 from rollwise.streaming.installments import InstalmentFeatureStore
@@ -86,3 +87,9 @@ def test_instalment_batch_replayed_after_a_stop_is_not_double_counted(spark, sma
         g = got[e["SK_ID_CURR"]]
         assert g["INSTAL_COUNT"] == e["INSTAL_COUNT"]
         assert g["INSTAL_AMT_PAYMENT_SUM"] == pytest.approx(e["INSTAL_AMT_PAYMENT_SUM"], rel=1e-9)
+
+
+def test_csv_hand_off_keeps_text_exact(spark, tmp_path):
+    df = spark.createDataFrame([(1, ' a '), (2, 'say "hi"'), (3, "Cash, cash"), (4, None)], "k int, t string")
+    sinks.write_feature_csv(df, f"{tmp_path}/table")
+    assert sorted(sinks.read_feature_csv(spark, f"{tmp_path}/table", df.schema).collect()) == sorted(df.collect())
