@@ -94,14 +94,28 @@ class WordEncoder(dict):
         self.model, self.dtype = Tokenizer.from_str(source), dtype
         self.model.no_truncation()
         self.model.no_padding()
+        added = json.loads(source).get("added_tokens", [])
+        self.marks = {t["content"]: t["id"] for t in added if not (t["lstrip"] or t["rstrip"] or t["single_word"])}
+
+    def learn(self, stretches: list[str]) -> None:
+        """Encode new stretches, hundreds at a time with a special token between them."""
+        mark, mark_id = next(iter(self.marks.items()), (None, None))
+        plain = [s for s in stretches if mark and mark not in s]
+        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        for group, found in zip(groups, self.model.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False) if groups else []):
+            ids = np.array(found.ids, self.dtype)
+            ends, size = np.append(np.flatnonzero(ids == mark_id), len(ids)), ids.itemsize
+            packed, cuts = ids.tobytes(), zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())
+            self.update((s, packed[a * size : b * size]) for s, (a, b) in zip(group, cuts, strict=True))
+        rest = [s for s in stretches if s not in self]
+        self.update((s, np.array(e.ids, self.dtype).tobytes()) for s, e in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False)))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), 1000):
             group = [(t or "").split(" ") for t in texts[start : start + 1000]]
             if len(self) > REMEMBERED:
                 self.clear()
-            new = list(set().union(*group).difference(self))
-            self.update((s, np.array(e.ids, self.dtype).tobytes()) for s, e in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)))
+            self.learn(list(set().union(*group).difference(self)))
             yield from (b"".join(map(self.__getitem__, stretches)) for stretches in group)
 
 
