@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of up to this many bytes are merged by rescanning their ranks.
 SHORT_WORD = 96
-#: Distinct words whose ids a task remembers before it starts afresh.
+#: Distinct words whose ids a task remembers before it forgets the later half.
 REMEMBERED = 200_000
+#: Texts that a task encodes or decodes together.
+AT_ONCE = 1000
 NO_RANK = 1 << 60
 
 
@@ -145,6 +147,13 @@ class Vocabulary:
         return [p for p in parts if p >= 0]
 
 
+def forget(memory: dict, most: int) -> None:
+    """Once there are more than ``most`` entries, keep the earlier half: common words turn up first."""
+    if len(memory) > most:
+        for word in list(memory)[most // 2 :]:
+            del memory[word]
+
+
 class Encoder(dict):
     """Maps a stretch of text to its packed ids, remembering stretches and words seen before.
 
@@ -164,8 +173,7 @@ class Encoder(dict):
     def learn(self, texts: list[str]) -> None:
         """Encode, all together, the stretches and words that these texts bring in."""
         for memory in (self, self.known):
-            if len(memory) > REMEMBERED:
-                memory.clear()
+            forget(memory, REMEMBERED)
         new = [s for s in set().union(*(t.split(" ") for t in texts)) if s not in self]
         words = list(map(self.words, map(" ".__add__, new)))
         self.known.update(self.vocabulary.encode_words(list(set().union(*words).difference(self.known))))
@@ -195,13 +203,10 @@ class Encoder(dict):
             return self.plain(text)
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of each text; about a thousand texts are learnt at a time."""
-        packed = []
-        for start in range(0, len(texts), 1000):
-            group = [t or "" for t in texts[start : start + 1000]]
-            self.learn(group)
-            packed += map(self.encode, group)
-        return packed
+        """The packed ids of each text."""
+        texts = [t or "" for t in texts]
+        self.learn(texts)
+        return list(map(self.encode, texts))
 
 
 def read_text(path: str) -> str:
@@ -209,6 +214,13 @@ def read_text(path: str) -> str:
         return f.read()
 
 
+def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, AT_ONCE at a time, so that a task holds little besides its batch."""
+    for batch in batches:
+        for start in range(0, len(batch), AT_ONCE):
+            yield batch.slice(start, AT_ONCE)
+
+
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids`` with the token ids of the whole of ``text``.
 
@@ -222,8 +234,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(source))
-        for batch in batches:
-            packed = encoder.encode_all(batch.to_pylist())
+        for part in pieces(batches):
+            packed = encoder.encode_all(part.to_pylist())
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
 
@@ -241,18 +253,14 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array([*Vocabulary(source).tokens, b""], pa.large_binary())
-        for batch in batches:
-            texts = []
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                flat = np.asarray(part.flatten().fill_null(-1), dtype=np.int64)
-                flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
-                pieces = tokens.take(pa.array(flat))
-                ends = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
-                data = memoryview(pieces.buffers()[2] or b"")
-                cuts = ends[np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])].tolist()
-                texts += [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
-            yield pa.array(texts, pa.string())
+        for part in pieces(batches):
+            flat = np.asarray(part.flatten().fill_null(-1), dtype=np.int64)
+            flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
+            found = tokens.take(pa.array(flat))
+            ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[found.offset : found.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
+            data = memoryview(found.buffers()[2] or b"")
+            cuts = ends[np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])].tolist()
+            yield pa.array([bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
 
     return docs.withColumn(text, decoded(F.col(ids)))
 

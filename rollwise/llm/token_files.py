@@ -9,6 +9,7 @@ document's position, which leads to its offset in the array.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import zlib
@@ -20,12 +21,13 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollwise.llm.bpe import forget
 from rollwise.llm.spill import open_folder
 from rollwise.session import output_dir
 
 #: Bits per key left to place, on each level of the hash.
 ROOM = 2
-#: Distinct stretches of text whose ids a task remembers before it starts afresh.
+#: Distinct stretches of text whose ids a worker remembers before it forgets the later half.
 REMEMBERED = 400_000
 MANIFEST = "file string, first_key long, n_docs long, n_ids long"
 
@@ -113,12 +115,17 @@ class WordEncoder(dict):
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), 1000):
             group = [(t or "").split(" ") for t in texts[start : start + 1000]]
-            if len(self) > REMEMBERED:
-                self.clear()
+            forget(self, REMEMBERED)
             self.learn(list(set().union(*group).difference(self)))
             yield from (b"".join(map(self.__getitem__, stretches)) for stretches in group)
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(source: str, dtype: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(source, dtype)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every document, end it with ``end_id`` and write the ids to ``folder`` in key order.
 
@@ -136,7 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
-        encoder, end = WordEncoder(source, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = worker_encoder(source, dtype), np.array([end_id], dtype).tobytes()
         fs, path = open_folder(folder)
         name, out, keys, sizes = f"{uuid.uuid4().hex}.tokens", None, [], []
         for batch in batches:
