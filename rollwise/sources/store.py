@@ -1,19 +1,21 @@
 """A keyed Parquet store with upserts, and a log of applied batches.
 
-Rows are partitioned by ``BUCKET = pmod(xxhash64(key), n)``. An upsert
-rewrites only the buckets its keys fall into (dynamic partition overwrite), so
-its cost follows the size of the change, not of the table. The merged buckets
-are materialised in the shared checkpoint folder before they replace the old
-ones, so the rewrite never reads the files it is replacing.
+Rows lie in buckets, ``pmod(xxhash64(key), n)``. An upsert writes new copies of
+the buckets its keys fall into as one version, which a single rename publishes;
+the newest copy of each bucket counts. A stop at any point therefore leaves the
+last version whole, and readers keep the files they opened. The bucket count is
+kept in the versions' names. Old copies stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.session import cut_lineage
-from rollwise.sources.sinks import path_exists
+from rollwise.sources.sinks import _fs, path_exists, publish
 
 BUCKET = "BUCKET"
 DEFAULT_BUCKETS = 64
@@ -23,22 +25,46 @@ def bucket_of(key: str, n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
+def newest_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder with the newest copy of each bucket; empty where no version is published."""
+    fs, pattern, _ = _fs(spark, f"{path.rstrip('/')}/version-*/{BUCKET}=*")
+    found = sorted(str(s.getPath().toString()) for s in fs.globStatus(pattern) or [])
+    return {int(folder.rsplit("=", 1)[1]): folder for folder in found}
+
+
+def last_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Number and bucket count of the newest version."""
+    fs, pattern, _ = _fs(spark, f"{path.rstrip('/')}/version-*")
+    names = [s.getPath().getName().split("-") for s in fs.globStatus(pattern) or []]
+    return max(((int(n), int(buckets)) for _, n, buckets in names), default=None)
+
+
+def store_exists(spark: SparkSession, path: str) -> bool:
+    return bool(newest_buckets(spark, path))
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(*newest_buckets(spark, path).values())
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace or insert ``rows`` (one per key) in the store at ``path``."""
+    """Replace or insert ``rows`` (one per key) in the store at ``path``.
+
+    ``n_buckets`` counts for a new store only.
+    """
+    version, n_buckets = last_version(spark, path) or (0, n_buckets)
     new = rows.withColumn(BUCKET, bucket_of(key, n_buckets))
-    if not path_exists(spark, path):
-        new.write.partitionBy(BUCKET).parquet(path)
-        return
-    new = cut_lineage(new)
-    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
-    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-    kept = current.join(new.select(key), key, "left_anti")
-    merged = cut_lineage(kept.unionByName(new.select(*current.columns)))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    current = newest_buckets(spark, path)
+    if current:
+        new = cut_lineage(new)
+        touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+        folders = [current[b] for b in touched if b in current]
+        if folders:
+            kept = spark.read.parquet(*folders).join(new.select(key), key, "left_anti")
+            new = kept.withColumn(BUCKET, bucket_of(key, n_buckets)).unionByName(new)
+    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    new.write.partitionBy(BUCKET).parquet(staging)
+    publish(spark, staging, f"{path.rstrip('/')}/version-{version + 1:08d}-{n_buckets}")
 
 
 def batch_applied(spark: SparkSession, log_dir: str, batch_id: int) -> bool:

@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollwise.functions.scalar import nan_to_null
 from rollwise.plans.history import INSTALMENT_SPEC, installment_rows
+from rollwise.session import cut_lineage
 from rollwise.sources.schemas import schema_of
-from rollwise.sources.store import mark_applied, batch_applied, read_store, upsert
+from rollwise.sources.store import batch_applied, mark_applied, read_store, store_exists, upsert
 
 KEY = "SK_ID_CURR"
 VERSION = "NUM_INSTALMENT_VERSION"
@@ -145,11 +146,8 @@ class InstalmentFeatureStore:
         if batch_applied(self.spark, self.log, batch_id):
             return False
         new = batch_state(batch, batch_id)
-        from rollwise.sources.sinks import path_exists
-        from rollwise.session import cut_lineage
-
         new = cut_lineage(new)
-        if path_exists(self.spark, self.state):
+        if store_exists(self.spark, self.state):
             touched = new.select(KEY)
             old = read_store(self.spark, self.state).join(touched, KEY, "left_semi")
             merged = merge_states(old, new)

@@ -8,7 +8,7 @@ import pytest
 
 from rollwise.plans.assemble import STAGES, feature_table_roundtrip, staged_feature_build
 from rollwise.plans.history import installment_features
-from rollwise.sources import sinks
+from rollwise.sources import sinks, store as stores
 from rollwise.sources.sinks import prediction_file_name, write_table
 from rollwise.sources.store import read_store, upsert
 from rollwise.streaming.installments import InstalmentFeatureStore
@@ -42,6 +42,26 @@ def test_upsert_replaces_and_inserts_by_key(spark):
     assert got == [(1, "a"), (2, "B"), (3, "c")]
 
 
+@pytest.mark.parametrize("first", [[], [(1, "a"), (2, "b")]])
+def test_a_stop_inside_an_upsert_loses_nothing(spark, monkeypatch, tmp_path, first):
+    path, schema = f"{tmp_path}/store", "k long, v string"
+    if first:
+        upsert(spark, path, spark.createDataFrame(first, schema), "k", n_buckets=2)
+    batch = spark.createDataFrame([(2, "B"), (3, "c")], schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(stores, "publish", stop)
+        upsert(spark, path, batch, "k", n_buckets=2)
+    assert stores.store_exists(spark, path) == bool(first)
+    if first:
+        assert sorted(map(tuple, read_store(spark, path).collect())) == first
+    upsert(spark, path, batch, "k", n_buckets=5)  # a store keeps its own bucket count
+    assert sorted(map(tuple, read_store(spark, path).collect())) == [*first[:1], (2, "B"), (3, "c")]
+
+
 def test_instalment_store_batches_are_idempotent(spark, medium_dir):
     payments = spark.read.parquet(os.path.join(medium_dir, "installments_payments.parquet"))
     parts = payments.randomSplit([0.5, 0.5], seed=3)
