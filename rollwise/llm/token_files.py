@@ -28,7 +28,9 @@ from rollwise.session import output_dir
 #: Bits per key left to place, on each level of the hash.
 ROOM = 2
 #: Distinct stretches of text whose ids a worker remembers before it forgets the later half.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+#: A control character that is a word and a token of its own.
+MARK = "\x01"
 MANIFEST = "file string, first_key long, n_docs long, n_ids long"
 
 
@@ -82,42 +84,40 @@ class KeyIndex:
         return np.where(known, self.positions[slots].astype(np.int64) if len(self.positions) else -1, -1)
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct stretch between spaces once.
 
-    Only for models whose words never reach across a space.
+    Only for models that drop spaces, and whose words never reach across one.
     """
 
     def __init__(self, source: str, dtype: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives this task one core
         self.model, self.dtype = Tokenizer.from_str(source), dtype
         self.model.no_truncation()
         self.model.no_padding()
-        added = json.loads(source).get("added_tokens", [])
-        self.marks = {t["content"]: t["id"] for t in added if not (t["lstrip"] or t["rstrip"] or t["single_word"])}
+        self.known: dict[str, bytes] = {}
+        self.mark_ids = self.model.encode(MARK, add_special_tokens=False).ids
 
     def learn(self, stretches: list[str]) -> None:
-        """Encode new stretches, hundreds at a time with a special token between them."""
-        mark, mark_id = next(iter(self.marks.items()), (None, None))
-        plain = [s for s in stretches if mark and mark not in s]
+        """Encode new stretches, hundreds at a time with a word between them that none of them holds."""
+        plain = [s for s in stretches if MARK not in s] if len(self.mark_ids) == 1 else []
         groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-        for group, found in zip(groups, self.model.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False) if groups else []):
+        for group, found in zip(groups, self.model.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(found.ids, self.dtype)
-            ends, size = np.append(np.flatnonzero(ids == mark_id), len(ids)), ids.itemsize
+            ends, size = np.append(np.flatnonzero(ids == self.mark_ids[0]), len(ids)), ids.itemsize
             packed, cuts = ids.tobytes(), zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())
-            self.update((s, packed[a * size : b * size]) for s, (a, b) in zip(group, cuts, strict=True))
-        rest = [s for s in stretches if s not in self]
-        self.update((s, np.array(e.ids, self.dtype).tobytes()) for s, e in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False)))
+            self.known.update((s, packed[a * size : b * size]) for s, (a, b) in zip(group, cuts, strict=True))
+        rest = [s for s in stretches if s not in self.known]
+        self.known.update((s, np.array(e.ids, self.dtype).tobytes()) for s, e in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False)))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), 1000):
             group = [(t or "").split(" ") for t in texts[start : start + 1000]]
-            forget(self, REMEMBERED)
-            self.learn(list(set().union(*group).difference(self)))
-            yield from (b"".join(map(self.__getitem__, stretches)) for stretches in group)
+            forget(self.known, REMEMBERED)
+            self.learn(list(set().union(*group).difference(self.known)))
+            yield from (b"".join(map(self.known.__getitem__, stretches)) for stretches in group)
 
 
 @functools.lru_cache(maxsize=1)
@@ -151,8 +151,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 out = out or fs.open_output_stream(f"{path}/{name}")
                 keys.append(batch.column(0).to_numpy())
                 for ids in encoder.encode_all(batch.column(1).to_pylist()):
-                    out.write(ids + end)
-                    sizes.append(len(ids + end) // len(end))
+                    out.write(ids)
+                    out.write(end)
+                    sizes.append(len(ids) // len(end) + 1)
         if out:
             order = np.concatenate(keys)
             distinct, first = np.unique(order, return_index=True)
