@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.operators.sequence import global_positions, ordered_scan, range_bucket
+from rollwise.operators.sequence import add_slices, global_positions, ordered_scan
 
 
 def block_of(position: Column, size: Column, k: int) -> Column:
@@ -62,10 +62,7 @@ def seeded_hash(key: str, seed: int) -> Column:
 
 def _hash_positions(d: DataFrame, by: list[str], key: str, seed: int, prefix: str) -> DataFrame:
     """``_pos``: 1-based position within ``by`` in (seeded hash, key) order."""
-    d = d.withColumn("_h", seeded_hash(key, seed))
-    bounds = d.agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
-    d = d.crossJoin(F.broadcast(bounds))
-    d = d.withColumn("_bk", range_bucket(F.col("_h"), F.col("_lo"), F.col("_hi"), 256)).drop("_lo", "_hi")
+    d = add_slices(d.withColumn("_h", seeded_hash(key, seed)), "_h", "_bk")
     ranked = ordered_scan(d, by, [F.col("_h").asc(), F.col(key).asc()], F.col("_bk"), position="_pos", prefix=prefix)
     return ranked.drop("_h", "_bk")
 

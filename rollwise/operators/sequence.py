@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -38,7 +39,7 @@ def ordered_scan(
     """Per row: previous row's values, running sums and 1-based position.
 
     ``order`` is the full sort order within a group (it must break ties), and
-    ``bucket`` a non-null integer column that never decreases along it. For
+    ``bucket`` a non-null number that never decreases along it. For
     each column ``c`` in ``previous`` the output gains ``{prefix}prev_{c}``
     (NULL on the group's first row); for each ``c`` in ``running`` it gains
     ``{prefix}cum_{c}``, the sum over the group's rows up to and including the
@@ -125,11 +126,15 @@ def consecutive_diff(
     v = F.col(value)
     sort_value = -v if descending else v
     order = [sort_value.asc_nulls_last(), F.col(tiebreak).asc()]
+    bucket = value_bucket(sort_value, bucket_width)
+    if position is None:
+        # Rows without a value come last and get 0 in any order, so a group's are spread over many buckets.
+        bucket = F.when(v.isNull(), F.lit(LONG_MAX) - F.pmod(F.xxhash64(tiebreak), F.lit(1024))).otherwise(bucket)
     scanned = ordered_scan(
         df,
         [group],
         order,
-        value_bucket(sort_value, bucket_width),
+        bucket,
         previous=[value],
         position=position,
         prefix="_cd",
@@ -139,15 +144,18 @@ def consecutive_diff(
     return scanned.withColumn(out, F.coalesce(gap, F.lit(0)).cast("long")).drop(f"_cdprev_{value}")
 
 
-def range_bucket(value: Column, low: Column, high: Column, buckets: int) -> Column:
-    """Bucket of ``value`` among ``buckets`` equal slices of ``[low, high]``."""
-    span = high.cast("double") - low.cast("double")
-    idx = F.floor((value.cast("double") - low.cast("double")) / span * F.lit(buckets))
-    return (
-        F.when(value.isNull(), F.lit(LONG_MAX))
-        .when(span <= 0, F.lit(0))
-        .otherwise(F.least(idx.cast("long"), F.lit(buckets - 1)))
-    )
+def add_slices(df: DataFrame, column: str, out: str, slices: int | None = None) -> DataFrame:
+    """Add ``out``, the number of the slice of ``column``'s order that a row lies in.
+
+    Slices are cut at approximate quantiles, so they hold about equally many rows
+    however the values cluster. There are as many as shuffle partitions unless
+    ``slices`` is given. Equal values share a slice; missing ones get the last.
+    """
+    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / slices for i in range(slices + 1)]
+    cuts = df.select(F.col(column).cast("double").alias("_v")).approxQuantile("_v", shares, 0.25 / slices)
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+    return Bucketizer(splits=splits, inputCol=column, outputCol=out, handleInvalid="keep").transform(df)
 
 
 def global_positions(
@@ -155,20 +163,15 @@ def global_positions(
     by: Sequence[str],
     order_col: str,
     out: str,
-    buckets: int = 256,
+    buckets: int | None = None,
 ) -> DataFrame:
     """1-based position of each row within ``by`` in ascending ``order_col``.
 
-    ``order_col`` must be unique within a group and non-null. Buckets are equal
-    slices of the column's range, taken from one small aggregate.
+    ``order_col`` must be unique within a group and non-null.
     """
-    by = _names(by)
-    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    d = df.crossJoin(F.broadcast(bounds))
-    bucket = range_bucket(F.col(order_col), F.col("_lo"), F.col("_hi"), buckets)
-    d = d.withColumn("_bk", bucket).drop("_lo", "_hi")
+    d = add_slices(df, order_col, "_bk", buckets)
     return ordered_scan(
-        d, by, [F.col(order_col).asc()], F.col("_bk"), position=out, prefix="_gp"
+        d, _names(by), [F.col(order_col).asc()], F.col("_bk"), position=out, prefix="_gp"
     ).drop("_bk")
 
 

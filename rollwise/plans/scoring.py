@@ -251,15 +251,12 @@ def run_history_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- kernel projection --------------------------------------------------------------------
 
 
-def kernel_projection(
-    train: DataFrame, landmarks: int = 200, components: int = 2, seed: int = 7
-) -> DataFrame:
+def kernel_projection(train: DataFrame, frequencies: int = 256, components: int = 2, seed: int = 7) -> DataFrame:
     """Two kernel principal components (RBF) of every labelled application.
 
-    Nystroem approximation: ``landmarks`` rows picked by a seeded hash order
-    (a bounded sample) define the kernel basis; every row is mapped to its
-    kernel values against them, whitened by the landmark kernel matrix, in
-    a vectorised ``mapInPandas`` step, and Spark ML's PCA then finds the
+    Random Fourier features stand in for the kernel: the inner product of two rows'
+    features approaches their kernel value as ``frequencies`` grows. The frequencies
+    come from the seed alone, not from a sample of rows. Spark ML's PCA then finds the
     components over all rows. Keys and the label are not features.
     """
     import numpy as np
@@ -268,35 +265,20 @@ def kernel_projection(
     features = feature_columns(train, [KEY, LABEL])
     scaled = standard_scale(train.select(KEY, LABEL, *features), features)
     filled = scaled.fillna(0.0, subset=features)
-    picks = (
-        filled.withColumn("_h", F.xxhash64(F.lit(seed), F.col(KEY)))
-        .orderBy("_h", KEY).limit(landmarks).select(*features).collect()
-    )
-    basis = np.array([[float(r[c]) for c in features] for r in picks])
-    gamma = 1.0 / max(len(features), 1)
-
-    def rbf(a, b):
-        d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
-        return np.exp(-gamma * np.maximum(d2, 0.0))
-
-    k_mm = rbf(basis, basis)
-    vals, vecs = np.linalg.eigh(k_mm)
-    keep = vals > 1e-10 * vals.max()
-    whiten = vecs[:, keep] / np.sqrt(vals[keep])
-    width = int(keep.sum())
+    rng = np.random.default_rng(seed)
+    directions = rng.normal(scale=np.sqrt(2.0 / max(len(features), 1)), size=(len(features), frequencies))
+    phases = rng.uniform(0, 2 * np.pi, frequencies)
 
     def mapper(batches):
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype="float64")
-            z = rbf(x, basis) @ whiten
+            z = np.sqrt(2.0 / frequencies) * np.cos(pdf[features].to_numpy(dtype="float64") @ directions + phases)
             yield pd.DataFrame({KEY: pdf[KEY], LABEL: pdf[LABEL], "_z": list(z)})
 
     mapped = filled.mapInPandas(mapper, f"{KEY} bigint, {LABEL} int, _z array<double>")
     vectors = mapped.select(KEY, LABEL, array_to_vector("_z").alias(FEATURES))
-    model = PCA(k=min(components, width), inputCol=FEATURES, outputCol="_pc").fit(vectors)
-    projected = model.transform(vectors)
+    projected = PCA(k=components, inputCol=FEATURES, outputCol="_pc").fit(vectors).transform(vectors)
     arr = vector_to_array(F.col("_pc"))
-    return projected.select(KEY, LABEL, *[arr.getItem(i).alias(f"PC{i + 1}") for i in range(min(components, width))])
+    return projected.select(KEY, LABEL, *[arr.getItem(i).alias(f"PC{i + 1}") for i in range(components)])
 
 
 def run_kernel_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

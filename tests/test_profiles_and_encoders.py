@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rollwise.plans.application import one_hot_bounded
 from rollwise.operators.encode import fit_factorize, fit_label_codes, fit_one_hot, fit_vocabulary, target_encode
 from rollwise.operators.folds import class_weights, shuffled_folds, stratified_folds, stratified_holdout
 from rollwise.operators.metrics import roc_auc
@@ -166,3 +167,10 @@ def test_strict_completeness_check_names_incomplete_columns(spark, medium_dir):
     with pytest.raises(IncompleteTableError) as err:
         run_completeness_check(spark, medium_dir, strict=True)
     assert all(r["COLUMN_NAME"] in str(err.value) for r in report)
+
+
+def test_text_columns_are_encoded_by_their_number_of_values(spark):
+    rows = [(1, "train", "a", "x"), (2, "train", "A", "y"), (3, "test", None, None), (4, "test", "b c", "x")]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, DATASET string, MANY string, FEW string")
+    got = {r["SK_ID_CURR"]: (r["INDICATORS"], r["CODED_COLUMNS"], r["CODES"]) for r in one_hot_bounded(df, low=4).collect()}
+    assert got == {1: (["MANY_a"], ["FEW"], [0]), 2: (["MANY_A"], ["FEW"], [1]), 3: ([], ["FEW"], [-1]), 4: (["MANY_b c"], ["FEW"], [0])}

@@ -5,7 +5,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from rollwise.operators.sequence import consecutive_diff, global_positions
+from rollwise.operators.sequence import add_slices, consecutive_diff, global_positions
 
 
 def _brute_gaps(rows, descending):
@@ -51,3 +51,18 @@ def test_global_positions_are_a_dense_ranking(spark):
     got = global_positions(df, ["g"], "id", "pos", buckets=7)
     for r in got.collect():
         assert r["pos"] == r["id"] // 3 + 1
+
+
+def test_slices_are_even_when_values_cluster(spark):
+    # Nearly all keys lie close together; a few are far away.
+    df = spark.range(0, 4000).select((F.col("id") + F.when(F.col("id") >= 3990, 10**12).otherwise(0)).alias("id"))
+    sizes = [r["count"] for r in add_slices(df, "id", "slice", 8).groupBy("slice").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 1000
+    assert global_positions(df, [], "id", "pos").orderBy("id").toPandas()["pos"].tolist() == list(range(1, 4001))
+
+
+def test_rows_without_a_value_do_not_change_the_gaps(spark):
+    rows = [(1, i, None if i % 2 else i * 10) for i in range(200)]
+    df = spark.createDataFrame(rows, "g long, id long, t long")
+    got = {r["id"]: r["gap"] for r in consecutive_diff(df, "g", "t", "id", False, "gap").collect()}
+    assert got == {i: 20 if i and i % 2 == 0 else 0 for i in range(200)}
