@@ -7,11 +7,16 @@ meet in the bucket of their hash. There, suffixes are put in order by induced
 sorting (``suffix_sort``), which brings equal strings together.
 
 A first pass over the hashes alone shows which ones occur once; their runs hold no
-repeat and are not sent. Of equal runs in one task, only the earliest is sent.
+repeat and are not sent. Of equal runs in one piece of text, only the earliest is sent.
+
+A passage that many documents share gives its hashes too many runs for one bucket, and at
+its edges each run also holds bytes of its own document. Such runs are taken apart into
+single strings, which meet by a checksum of all their bytes.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +34,8 @@ GRAM = 32
 RANGES, SLOTS = 256, 1 << 20
 #: Bytes of text handled at once, and bytes of runs that one bucket is to hold.
 CHUNK, BUCKET = 1 << 20, 4 << 20
+#: Runs from which on a hash counts as common, single strings that a task holds back, and strings for one bucket.
+COMMON, HELD, STRINGS = 2048, 100_000, 100_000
 #: Memory for the queues of one sort.
 QUEUES = 256 << 20
 RUNS = "bucket long, docs binary, starts binary, sizes binary, data binary"
@@ -97,10 +104,52 @@ def joined(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, bytes, np.ndarray
     return np.array([r[0] for r in rows], np.int64), b"".join(r[1] for r in rows), np.cumsum([0, *(len(r[1]) for r in rows)])
 
 
-def repeated_hashes(texts: DataFrame, length: int) -> tuple[bytes, int]:
-    """Flags of the hash slots that several runs share, and the number of runs in such slots.
-
-    The flags take RANGES * SLOTS / 8 bytes (32 MB) for a corpus of any size.
+def stretches(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join strings that start one byte apart: each stretch's document, first string and number of strings."""
+    order = np.lexsort((starts, docs))
+    docs, starts = docs[order], starts[order]
+    first = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (starts[1:] - starts[:-1] > 1)])[: len(docs)])
+    last = np.append(first[1:], len(docs))[: len(first)] - 1
+    return docs[first], starts[first], starts[last] - starts[first] + 1
+
+
+class EarliestStrings:
+    """The earliest place of each string that a task has met; all later places are repeats."""
+
+    def __init__(self) -> None:
+        self.places: dict[bytes, tuple[int, int]] = {}
+        self.met_again: set[bytes] = set()
+        self.repeats: list[tuple[int, int]] = []
+
+    def add(self, run: bytes, doc: int, start: int, length: int) -> None:
+        places = self.places
+        for i in range(len(run) - length + 1):
+            string, place = run[i : i + length], (doc, start + i)
+            known = places.setdefault(string, place)
+            if known is not place:
+                self.met_again.add(string)
+                if known != place:
+                    self.repeats.append(max(known, place))
+                    places[string] = min(known, place)
+
+    def take_repeats(self) -> np.ndarray:
+        found, self.repeats = np.array(self.repeats, np.int64).reshape(-1, 2), []
+        return found
+
+    def take(self, everything: bool) -> dict[bytes, tuple[int, int]]:
+        """Hand out the strings; those met again stay, unless they fill half of the room."""
+        stay = {} if everything or len(self.met_again) > HELD // 2 else {s: self.places.pop(s) for s in self.met_again}
+        out, self.places = self.places, stay
+        if not stay:
+            self.met_again = set()
+        return out
+
+
+def repeated_hashes(texts: DataFrame, length: int) -> tuple[bytes, int, np.ndarray, int]:
+    """Flags of the hash slots that several runs share, the number of runs in such slots, the common slots and their runs.
+
+    The flags take RANGES * SLOTS / 8 bytes (32 MB) for a corpus of any size. Runs in
+    common slots (COMMON runs and more) are counted apart, and rather too high.
     """
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,23 +160,27 @@ def repeated_hashes(texts: DataFrame, length: int) -> tuple[bytes, int]:
             yield pa.RecordBatch.from_pydict({"range": pa.array(range(RANGES), pa.int32()), "slots": pa.array([low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, more, seen = {}, {}, {}
+        counts, beyond = {}, {}
         for batch in batches:
             for r, data in zip(*(c.to_pylist() for c in batch.columns)):
                 slot, many = np.unique(np.frombuffer(data, np.uint32), return_counts=True)
-                known = once.setdefault(r, np.zeros(SLOTS, bool))
-                flags = more.setdefault(r, np.zeros(SLOTS, bool))
-                flags[slot[(many > 1) | known[slot]]] = True
-                known[slot] = True
-                seen[r] = seen.get(r, 0) + int(many[flags[slot]].sum())
-        for r in more:
-            yield pa.RecordBatch.from_pylist([{"range": r, "flags": np.packbits(more[r], bitorder="little").tobytes(), "n": seen[r]}], schema=pa.schema([("range", pa.int32()), ("flags", pa.binary()), ("n", pa.int64())]))
-
-    found = texts.mapInArrow(slots, "range int, slots binary").repartition("range").mapInArrow(count, "range int, flags binary, n long").collect()
+                known = counts.setdefault(r, np.zeros(SLOTS, np.uint16))
+                total = known[slot] + many
+                known[slot] = np.minimum(total, COMMON)
+                beyond[r] = beyond.get(r, 0) + int((total - known[slot]).sum())
+        for r, n in counts.items():
+            common = np.flatnonzero(n == COMMON)
+            yield pa.RecordBatch.from_pylist([{
+                "range": r, "flags": np.packbits(n > 1, bitorder="little").tobytes(), "n": int(n[(n > 1) & (n < COMMON)].sum(dtype=np.int64)),
+                "common": (common + r * SLOTS).tobytes(), "n_common": beyond[r] + COMMON * len(common),
+            }], schema=pa.schema([("range", pa.int32()), ("flags", pa.binary()), ("n", pa.int64()), ("common", pa.binary()), ("n_common", pa.int64())]))
+
+    found = texts.mapInArrow(slots, "range int, slots binary").repartition("range").mapInArrow(count, "range int, flags binary, n long, common binary, n_common long").collect()
     flags = bytearray(RANGES * SLOTS // 8)
-    for r, part, _ in found:
+    for r, part, *_ in found:
         flags[r * SLOTS // 8 : (r + 1) * SLOTS // 8] = part
-    return bytes(flags), sum(n for *_, n in found)
+    common = np.sort(np.frombuffer(b"".join(x.common for x in found), np.int64))
+    return bytes(flags), sum(x.n for x in found), common, sum(x.n_common for x in found)
 
 
 def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,12 +193,29 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     texts = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    flags, suspects = repeated_hashes(texts, length)
+    flags, suspects, common, in_common = repeated_hashes(texts, length)
     buckets = max(1, -(-suspects * (length + GRAM) // BUCKET))
-    shared, folder = spark.sparkContext.broadcast(flags), output_dir(spark, "suffix_queues")
+    # A run has (length - GRAM) / 2 strings on average. Their buckets come after those of the runs.
+    string_buckets = max(1, -(-in_common * (length - GRAM + 2) // 2 // STRINGS))
+    shared, folder = spark.sparkContext.broadcast((flags, common)), output_dir(spark, "suffix_queues")
+    schema = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in ("docs", "starts", "sizes", "data"))])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, pack = np.frombuffer(shared.value, np.uint8), zstandard.ZstdCompressor(level=1).compress
+        marked, common, pack = np.frombuffer(shared.value[0], np.uint8), shared.value[1], zstandard.ZstdCompressor(level=1).compress
+        strings = EarliestStrings()
+
+        def packed(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"bucket": bucket, "docs": pack(docs.tobytes()), "starts": pack(starts.tobytes()), "sizes": pack(sizes.tobytes()), "data": data and pack(data)}], schema=schema)
+
+        def single(everything: bool) -> Iterator[pa.RecordBatch]:
+            by_bucket: dict[int, list[bytes]] = {}
+            places = strings.take(everything)
+            for string in places:
+                by_bucket.setdefault(buckets + zlib.crc32(string) % string_buckets, []).append(string)
+            for bucket, some in by_bucket.items():
+                at = np.array([places[x] for x in some], np.int64)
+                yield packed(bucket, at[:, 0], at[:, 1], np.ones(len(at), np.int64), b"".join(some))
+
         for ids, data, starts in chunks(batches):
             owner, first, size, least = runs(np.frombuffer(data, np.uint8), starts, length)
             slot = least % np.uint64(RANGES * SLOTS)
@@ -155,15 +225,23 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             alone = np.array([earliest.setdefault(p, i) == i or ids[owner[sent[i]]] == ids[owner[sent[earliest[p]]]] and first[sent[i]] - starts[owner[sent[i]]] == first[sent[earliest[p]]] - starts[owner[sent[earliest[p]]]] for i, p in enumerate(pieces)], bool)
             # Bucket -1 and below: runs known to repeat an earlier one, with no need of their bytes.
             bucket = np.where(alone, (least[sent] // np.uint64(RANGES * SLOTS) % np.uint64(buckets)).astype(np.int64), -1 - sent % buckets) if len(sent) else np.zeros(0, np.int64)
-            order = np.argsort(bucket, kind="stable")
+            apart = alone & (np.searchsorted(common, slot[sent], side="right") > np.searchsorted(common, slot[sent])) if len(sent) else alone
+            for i in np.flatnonzero(apart).tolist():
+                at = sent[i]
+                strings.add(pieces[i], int(ids[owner[at]]), int(first[at] - starts[owner[at]]), length)
+                if len(strings.places) >= HELD:
+                    yield from single(False)
+            again = strings.take_repeats()
+            if len(again):
+                yield packed(-1 - int(again[0, 0]) % buckets, *stretches(*again.T), b"")
+            order = np.flatnonzero(~apart)
+            order = order[np.argsort(bucket[order], kind="stable")]
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-(1 << 60))).tolist()
             for a, b in zip(cuts, [*cuts[1:], len(order)]):
                 at, some = sent[order[a:b]], order[a:b].tolist()
                 known = int(bucket[some[0]]) < 0
-                yield pa.RecordBatch.from_pylist([{
-                    "bucket": int(bucket[some[0]]), "docs": pack(ids[owner[at]].tobytes()), "starts": pack((first[at] - starts[owner[at]]).tobytes()),
-                    "sizes": pack(size[at].tobytes()), "data": b"" if known else pack(b"".join([pieces[i] for i in some])),
-                }], schema=pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in ("docs", "starts", "sizes", "data"))]))
+                yield packed(int(bucket[some[0]]), ids[owner[at]], first[at] - starts[owner[at]], size[at], b"" if known else b"".join([pieces[i] for i in some]))
+        yield from single(True)
 
     def find(bucket: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -171,6 +249,12 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         if bucket["bucket"][0].as_py() < 0:
             return pa.Table.from_arrays([pa.array(ids), pa.array(offsets), pa.array(offsets + sizes + length - 1)], names=["doc_id", "start", "end"])
         data = b"".join(unpack(x) for x in bucket["data"].to_pylist())
+        if bucket["bucket"][0].as_py() >= buckets:
+            strings = EarliestStrings()
+            for i, (doc, start) in enumerate(zip(ids.tolist(), offsets.tolist())):
+                strings.add(data[i * length : (i + 1) * length], doc, start, length)
+            ids, offsets, sizes = stretches(*strings.take_repeats().T)
+            return pa.Table.from_arrays([pa.array(ids), pa.array(offsets), pa.array(offsets + sizes + length - 1)], names=["doc_id", "start", "end"])
         ends = np.cumsum(sizes + length - 1)
         order = np.lexsort((offsets, ids))
         spans = zip((ends - sizes - length + 1)[order].tolist(), ends[order].tolist())

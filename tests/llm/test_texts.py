@@ -110,6 +110,38 @@ def test_suffix_dedup_equals_brute_force(spark, no_docs):
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_suffix_dedup_divides_a_passage_that_many_documents_share(spark, monkeypatch):
+    random.seed(6)
+    own = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    passage = own(300)
+    texts = [own(120) + passage + own(120) if i % 3 else own(250) for i in range(900)]
+    sort = suffix_dedup.repeat_groups
+
+    def small_sort(data, *rest):
+        assert len(data) < 40_000
+        return sort(data, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "repeat_groups", small_sort)
+    monkeypatch.setattr(suffix_dedup, "BUCKET", 1 << 12)
+    monkeypatch.setattr(suffix_dedup, "COMMON", 50, raising=False)
+    monkeypatch.setattr(suffix_dedup, "STRINGS", 2000, raising=False)
+    docs = spark.createDataFrame(rows(texts)[::-1], DOCS).repartition(7)
+    found = suffix_dedup.remove_repeats(docs).select("doc_id", "kept.*").collect()
+    assert {r[0]: (bytes(r[1]), r[2], r[3]) for r in found} == first_occurrence_only(texts, 100)
+
+
+def test_earliest_strings_hold_no_more_than_their_room(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "HELD", 40)
+    strings, out = suffix_dedup.EarliestStrings(), []
+    for doc in reversed(range(30)):
+        strings.add(b"shared" + bytes(range(8 * doc, 8 * doc + 8)), doc, 0, 6)
+        if len(strings.places) >= 40:
+            out += strings.take(False).items()
+    out += strings.take(True).items()
+    assert [place for string, place in out if string == b"shared"] == [(0, 0)]
+    assert {doc for doc, start in strings.take_repeats().tolist() if start == 0} == set(range(1, 30))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(alphabet="abc", min_size=1, max_size=80))
 def test_suffix_order(tmp_path_factory, text):
