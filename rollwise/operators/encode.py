@@ -119,9 +119,12 @@ def fit_one_hot(
 
     Values that differ in case only are indicators of their own. Building columns
     from them needs a session that tells such names apart (``spark.sql.caseSensitive``).
+    Two indicators of exactly the same name are an error.
     """
     columns = string_columns(df) if columns is None else list(columns)
-    return OneHotModel(fit_vocabulary(df, columns), nan_indicator)
+    model = OneHotModel(fit_vocabulary(df, columns), nan_indicator)
+    check_unique_names([n for _, _, n in model.indicators()], case_sensitive=True)
+    return model
 
 
 def one_hot(

@@ -77,6 +77,9 @@ def test_one_hot_vocabulary_order_and_collisions(spark):
     # Values that differ in case only are indicators of their own.
     both = fit_one_hot(spark.createDataFrame([("Cash",), ("cash",)], "c string"), nan_indicator=False)
     assert [n for _, _, n in both.indicators()] == ["c_Cash", "c_cash"]
+    # The value 'nan' and the indicator of missing values would share a name.
+    with pytest.raises(ValueError, match="c_nan"):
+        fit_one_hot(spark.createDataFrame([("nan",), (None,)], "c string"))
 
 
 def test_encoders_take_many_categories(spark):
