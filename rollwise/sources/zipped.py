@@ -1,7 +1,9 @@
 """Ingest of delivered tables: header CSV files inside zip archives.
 
-Archives are read in place (never extracted or deleted) through Spark's
-``binaryFile`` source; each archive is one task, since a zip cannot be split.
+Archives are read in place (never extracted or deleted) as streams from the
+shared file system, so their size is not bounded by memory; each archive is one
+task, since a zip cannot be split. A store that only Spark's own readers can open
+goes through the ``binaryFile`` source, which holds an archive (2 GB at most) whole.
 Inside the task Python's C-accelerated ``csv`` module only splits records into
 text fields; typing and validation happen in Spark expressions against the
 declared schema. Records with a wrong field count, an unparsable value or a
@@ -10,19 +12,40 @@ missing first column go to a quarantine output instead of the table.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from rollwise.session import local_path
 from rollwise.sources.sinks import write_table
 
 RECORD_SCHEMA = "TABLE_NAME string, LINE long, FIELDS array<string>"
 BATCH_ROWS = 20_000
 
 
+def open_store(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of ``path``, as Spark writes paths, and the path in it."""
+    local = local_path(path)
+    if local is None:
+        return pafs.FileSystem.from_uri(quote(path, safe=":/@%"))
+    return pafs.LocalFileSystem(), "/" + local.lstrip("/")
+
+
+def streams_from(path: str) -> bool:
+    """Whether files under ``path`` can be opened as streams, without Spark's readers."""
+    try:
+        fs, inner = open_store(path)
+        return fs.get_file_info(inner).type != pafs.FileType.NotFound
+    except (pa.ArrowException, OSError, ValueError):
+        return False
+
+
 def _record_reader(batch_rows: int):
-    """The per-archive parser run in the Python workers (self-contained, so it
-    ships by value and needs nothing but the standard library and pandas)."""
+    """The per-archive parser run in the Python workers; takes the archives' paths or contents."""
 
     def records(batches):
         import csv
@@ -31,9 +54,15 @@ def _record_reader(batch_rows: int):
 
         import pandas as pd
 
+        def opened(source):
+            if not isinstance(source, str):
+                return io.BytesIO(source)
+            fs, path = open_store(source)
+            return io.BufferedReader(fs.open_input_file(path), 1 << 20)
+
         for pdf in batches:
-            for content in pdf["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for source in pdf.iloc[:, 0]:
+                with opened(source) as file, zipfile.ZipFile(file) as archive:
                     for member in archive.namelist():
                         if member.endswith("/"):
                             continue
@@ -59,7 +88,8 @@ def zip_csv_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every data record of every CSV in every ``*.zip`` under ``archive_dir``:
     TABLE_NAME (the member's file name without ``.csv``), LINE, FIELDS."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_dir)
-    return archives.select("content").mapInPandas(_record_reader(BATCH_ROWS), RECORD_SCHEMA)
+    source = "path" if streams_from(archive_dir) else "content"
+    return archives.select(source).mapInPandas(_record_reader(BATCH_ROWS), RECORD_SCHEMA)
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -3,14 +3,17 @@
 import math
 import os
 import tempfile
+import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollwise.plans.assemble import STAGES, feature_table_roundtrip, staged_feature_build
 from rollwise.plans.history import installment_features
 from rollwise.sources import sinks, store as stores
 from rollwise.sources.sinks import prediction_file_name, write_table
 from rollwise.sources.store import read_store, upsert
+from rollwise.sources.zipped import zip_csv_records
 from rollwise.streaming.installments import InstalmentFeatureStore
 
 
@@ -113,3 +116,17 @@ def test_csv_hand_off_keeps_text_exact(spark, tmp_path):
     df = spark.createDataFrame([(1, ' a '), (2, 'say "hi"'), (3, "Cash, cash"), (4, None)], "k int, t string")
     sinks.write_feature_csv(df, f"{tmp_path}/table")
     assert sorted(sinks.read_feature_csv(spark, f"{tmp_path}/table", df.schema).collect()) == sorted(df.collect())
+
+
+def test_archives_are_streamed_whatever_their_size(spark, tmp_path):
+    folder = tmp_path / "two words"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "t.zip", "w") as archive:
+        archive.writestr("t.csv", "A,B\n" + "".join(f"{i},x\n" for i in range(50_000)))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        for path in (str(folder), f"file://{folder}"):
+            records = zip_csv_records(spark, path)
+            assert records.agg(F.count("*"), F.max("LINE"), F.sum(F.col("FIELDS")[0].cast("long"))).first()[:] == (50_000, 50_000, 1_249_975_000)
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
