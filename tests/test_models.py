@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rollwise.operators.folds import stratified_folds
 from rollwise.operators.metrics import roc_auc
-from rollwise.operators.models import BoostedPreset, cross_val_boosted, feature_vectors
+from rollwise.operators.models import BoostedPreset, best_round, cross_val_boosted, feature_vectors, first_rounds, scores_by_round
 from rollwise.operators.validation import LabelMeanScorer
 
 SMALL = BoostedPreset("test_small", 20, 0.3, 3, 1.0, 1.0, 5)
@@ -46,6 +46,30 @@ def test_boosted_trees_find_the_signal_and_not_noise(spark):
     assert 0.35 < _oof_auc(spark, permute=True) < 0.65
 
 
+def test_boosting_goes_on_while_rounds_without_gain_are_few(spark):
+    df = _planted(spark, permute=False)
+    names = ["x1", "x2", "x3", "x4"]
+    train, test = feature_vectors(stratified_folds(df, k=2), df.limit(20), names, ["SK_ID_CURR", "TARGET", "FOLD"])
+    train = train.withColumn("TARGET", F.col("TARGET").cast("double"))
+    stumps = BoostedPreset("test_stumps", 40, 0.02, 1, 1.0, 0.5, 5, patience=10)
+    preds = cross_val_boosted(train, test, stumps, names, 2).predictions.filter("DATASET = 'train'")
+    # One or two stumps would tell four groups of rows apart at most.
+    assert preds.groupBy("FOLD").agg(F.count_distinct("SCORE").alias("n")).agg(F.min("n")).first()[0] > 4
+
+    model = stumps.estimator(12).fit(train)
+    for n in (5, 12):
+        part = first_rounds(model, n)
+        assert part.getNumTrees == n and len(part.featureImportances) == 4
+        raw = [r[0][1] for r in part.transform(train).select("rawPrediction").collect()]
+        found = [r[0] for r in scores_by_round(model, train).filter(F.col("ROUND") == n).select("SCORE").collect()]
+        np.testing.assert_allclose(sorted(found), sorted(raw))
+
+
+def test_best_round():
+    assert best_round([0.5, 0.6, 0.6, 0.55, 0.7], 2) == (2, True)
+    assert best_round([0.5, 0.6, 0.6, 0.55, 0.7], 3) == (5, False)
+
+
 def test_label_mean_cross_validation_never_sees_its_own_label(spark):
     # Made-up rows: every category holds one row, so an out-of-fold model
     # cannot know the row's own label and must fall back to the fold prior.
