@@ -3,22 +3,21 @@ prediction files, fold AUC reports and feature importances."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollwise.operators.boosting import Preset, fit_folds, score_folds, take_sample, vectors
 from rollwise.operators.encode import standard_scale
-from rollwise.operators.folds import class_weights, shuffled_folds, stratified_folds
+from rollwise.operators.folds import shuffled_folds, stratified_folds, stratified_holdout
 from rollwise.operators.metrics import fold_auc_report
 from rollwise.operators.models import (
-    DEEP_SLOW,
-    FAST_WEIGHTED_STUMPS,
     FEATURES,
-    PRUNED_WEIGHTED,
-    SINGLE_RUN,
-    BoostedPreset,
-    cross_val_boosted,
     cross_val_estimator,
     feature_columns,
     feature_vectors,
@@ -27,15 +26,23 @@ from rollwise.operators.models import (
     small_network,
 )
 from rollwise.operators.profile import pairwise_correlation, prune_correlated
+from rollwise.operators.search import draw_candidates, random_search
 from rollwise.plans import application, assemble, bureau, history
 from rollwise.session import cut_lineage, output_dir
-from rollwise.sources.sinks import prediction_file_name, write_table
+from rollwise.sources.sinks import path_exists, prediction_file_name, write_table
 from rollwise.sources.tables import Tables
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 N_FOLDS = 5
 
+# Parameter sets of the boosted scoring jobs: trees, learning rate, depth, row and column sample.
+DEEP_SLOW = Preset("boosted_cv", 10_000, 0.02, 8, 0.87, 0.95)
+WEIGHTED_STUMPS = Preset("weighted_stumps", 5_000, 0.1, 1, 0.5, 0.2, class_weighted=True)
+PRUNED_WEIGHTED = Preset("pruned_weighted", 50_000, 1.0, 8, 0.895, 0.643, leaves=20, min_rows=224, l1=10, l2=10, class_weighted=True)
+SINGLE_RUN = Preset("single_run", 10_000, 0.02, 8, 0.87, 0.95, leaves=34, min_weight=39.3)
+FIRST_LAYER = Preset("first_layer", 1_000, 0.03, 7, 0.75, 0.68, l2=1)
+
 
 def median_auc(report: DataFrame) -> float:
     """The median fold AUC of a fold report (a handful of rows)."""
@@ -70,41 +77,35 @@ def _finish(spark: SparkSession, name: str, preds: DataFrame, train_labels: Data
 
 
 def boosted_scoring(
-    spark: SparkSession, table: DataFrame, preset: BoostedPreset, name: str, out_dir: str,
-    exclude: list[str] | None = None, folds: DataFrame | None = None,
+    table: DataFrame, preset: Preset, out_dir: str, exclude: Sequence[str] = (), folds: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Cross-validated boosted trees over a joined feature table."""
-    table = cut_lineage(table)
-    train, test = assemble.split_by_label(table)
-    features = [c for c in feature_columns(table, [KEY, LABEL]) if c not in set(exclude or [])]
-    if folds is None:
-        folds = stratified_folds(train.select(KEY, LABEL), LABEL, KEY, N_FOLDS)
-    train = train.join(folds.select(KEY, "FOLD"), KEY)
-    keep = [KEY, LABEL, "FOLD"]
-    weight = None
-    if preset.class_weighted:
-        train = class_weights(train, LABEL)
-        keep.append("WEIGHT")
-        weight = "WEIGHT"
-    train_vec, test_vec = feature_vectors(train, test, features, keep)
-    train_vec = train_vec.withColumn(LABEL, F.col(LABEL).cast("double"))
-    result = cross_val_boosted(train_vec, test_vec, preset, features, N_FOLDS, weight_col=weight)
-    stored = _finish(spark, name, result.predictions, train.select(KEY, LABEL), out_dir)
-    write_table(result.importances, f"{out_dir}/importances")
-    return stored, spark.read.parquet(f"{out_dir}/importances")
+    """Cross-validated boosted trees over a joined feature table; returns scores and importances.
+
+    Labelled rows are scored by the model that did not see their fold, the others by the
+    mean of all models. Importance is the gain of all splits on a feature.
+    """
+    spark = table.sparkSession
+    features = [c for c in feature_columns(table, [KEY, LABEL]) if c not in set(exclude)]
+    labels = table.filter(F.col(LABEL).isNotNull()).select(KEY, LABEL)
+    folds = stratified_folds(labels, LABEL, KEY, N_FOLDS) if folds is None else folds
+    rows = cut_lineage(vectors(table.join(folds.select(KEY, "FOLD"), KEY, "left"), features, [KEY, LABEL, "FOLD"]))
+    sample = take_sample(rows.filter(F.col(LABEL).isNotNull()), KEY, LABEL, ["FOLD"])
+    models = write_table(fit_folds(spark, sample, preset, range(1, N_FOLDS + 1)), f"{out_dir}/models").collect()
+    gains = [(name, m["MODEL"], gain) for m in models for name, gain in zip(features, m["GAIN"])]
+    importances = write_table(spark.createDataFrame(gains, "FEATURE string, FOLD int, IMPORTANCE double"), f"{out_dir}/importances")
+    scores = score_folds(rows, models, KEY)
+    scores = scores.select(KEY, F.when(F.col("FOLD").isNull(), "test").otherwise("train").alias("DATASET"), "FOLD", "SCORE")
+    return _finish(spark, preset.name, scores, labels, out_dir), importances
 
 
 def run_boosted_cv_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = assemble.training_table(Tables(spark, tables_dir))
-    preds, _ = boosted_scoring(spark, table, DEEP_SLOW, "boosted_cv", output_dir(spark, "boosted_cv_scoring"))
-    return preds
+    table = cut_lineage(assemble.training_table(Tables(spark, tables_dir)))
+    return boosted_scoring(table, DEEP_SLOW, output_dir(spark, "boosted_cv_scoring"))[0]
 
 
 def run_weighted_boosted_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = assemble.training_table(Tables(spark, tables_dir))
-    out = output_dir(spark, "weighted_boosted_scoring")
-    preds, _ = boosted_scoring(spark, table, FAST_WEIGHTED_STUMPS, "weighted_stumps", out)
-    return preds
+    table = cut_lineage(assemble.training_table(Tables(spark, tables_dir)))
+    return boosted_scoring(table, WEIGHTED_STUMPS, output_dir(spark, "weighted_boosted_scoring"))[0]
 
 
 def correlated_features(table: DataFrame, features: list[str]) -> DataFrame:
@@ -118,8 +119,7 @@ def run_pruned_boosted_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     features = feature_columns(table, [KEY, LABEL])
     dropped = write_table(correlated_features(table, features), f"{out}/dropped_features")
     names = [r["COLUMN_NAME"] for r in dropped.select("COLUMN_NAME").collect()]
-    preds, _ = boosted_scoring(spark, table, PRUNED_WEIGHTED, "pruned_weighted", out, exclude=names)
-    return preds
+    return boosted_scoring(table, PRUNED_WEIGHTED, out, exclude=names)[0]
 
 
 # --- the single-run job and its importances -----------------------------------------
@@ -143,7 +143,7 @@ def single_run(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Data
     table = write_table(single_run_table(t), f"{out_dir}/wide_table")
     train = table.filter(F.col(LABEL).isNotNull())
     folds = shuffled_folds(train.select(KEY, LABEL), N_FOLDS, seed=1001, stratified=False)
-    preds, importances = boosted_scoring(spark, table, SINGLE_RUN, "single_run", out_dir, folds=folds)
+    preds, importances = boosted_scoring(table, SINGLE_RUN, out_dir, folds=folds)
     submission = preds.filter(F.col("DATASET") == "test").select(KEY, F.col("SCORE").alias(LABEL))
     submission.write.option("header", True).csv(f"{out_dir}/submission")
     return preds, importances
@@ -178,11 +178,9 @@ def run_feature_importance_report(spark: SparkSession, tables_dir: str) -> DataF
 # --- baseline forest -------------------------------------------------------------------
 
 
-def run_baseline_forest_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def baseline_forest_scores(t: Tables, out: str) -> DataFrame:
     """Randomized trees on the label-encoded, mean-imputed table: three stratified
     folds, then a model fitted on all training rows scores the test rows."""
-    t = Tables(spark, tables_dir)
-    out = output_dir(spark, "baseline_forest_scoring")
     table = cut_lineage(application.baseline_table(t.application_train, t.application_test))
     train = table.filter(F.col("dataset") == 0)
     test = table.filter(F.col("dataset") == 1)
@@ -196,7 +194,11 @@ def run_baseline_forest_scoring(spark: SparkSession, tables_dir: str) -> DataFra
     test_scores = probability_of_one(final.transform(test_vec)).select(
         KEY, F.lit("test").alias("DATASET"), F.lit(None).cast("int").alias("FOLD"), "SCORE"
     )
-    return _finish(spark, "forest_baseline", oof.unionByName(test_scores), train.select(KEY, LABEL), out)
+    return _finish(t.spark, "forest_baseline", oof.unionByName(test_scores), train.select(KEY, LABEL), out)
+
+
+def run_baseline_forest_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baseline_forest_scores(Tables(spark, tables_dir), output_dir(spark, "baseline_forest_scoring"))
 
 
 # --- loan-level history model --------------------------------------------------------------
@@ -238,14 +240,48 @@ def history_model_scores(balance: DataFrame, k: int = 2, seed: int = 42) -> Data
     return out.unionByName(test_scores)
 
 
-def run_history_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    out = output_dir(spark, "history_model_scoring")
+def history_scores(t: Tables, out: str) -> tuple[DataFrame, DataFrame]:
+    """Stored scores of all loans with an applicant, and each applicant's highest."""
     balance = write_table(bureau.balance_history(t.bureau_balance, t.bureau, t.application_train), f"{out}/balance")
     scores = write_table(history_model_scores(balance), f"{out}/loan_scores")
     per_applicant = scores.groupBy(KEY).agg(F.max("predict").alias("MAX_LOAN_PREDICT"))
-    write_table(per_applicant, f"{out}/applicant_feature")
-    return scores
+    return scores, write_table(per_applicant, f"{out}/applicant_feature")
+
+
+def run_history_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history_scores(Tables(spark, tables_dir), output_dir(spark, "history_model_scoring"))[0]
+
+
+# --- second layer --------------------------------------------------------------------------
+
+
+def stacked_scores(base: DataFrame, out: str) -> DataFrame:
+    """Combine the first-layer scores BOOSTED, FOREST and HISTORY of each application into SCORE.
+
+    A logistic regression takes nothing but their log-odds; a missing one counts as the mean of
+    the labelled rows. Folds and averaging are those of the first layer.
+    """
+    inputs = ["BOOSTED", "FOREST", "HISTORY"]
+    bounded = {c: F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), c)) for c in inputs}
+    odds = cut_lineage(base.select(KEY, LABEL, "FOLD", *(F.when(F.col(c).isNotNull(), F.log(x / (1 - x))).alias(c) for c, x in bounded.items())))
+    train, test = feature_vectors(*assemble.split_by_label(odds), inputs, [KEY, LABEL, "FOLD"])
+    second = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, regParam=1e-3)
+    scores = cross_val_estimator(train.withColumn(LABEL, F.col(LABEL).cast("double")), test, second, N_FOLDS)
+    return write_table(scores.drop("FOLD").join(base.drop(LABEL), KEY).select(KEY, "DATASET", "FOLD", *inputs, "SCORE"), f"{out}/scores")
+
+
+def run_stacked_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-layer scores of three models and the second-layer score of every application."""
+    t, out = Tables(spark, tables_dir), output_dir(spark, "stacked_scoring")
+    table = cut_lineage(assemble.training_table(t))
+    boosted, _ = boosted_scoring(table, FIRST_LAYER, f"{out}/boosted")
+    forests = baseline_forest_scores(t, f"{out}/forest").select(KEY, F.col("SCORE").alias("FOREST"))
+    _, history = history_scores(t, f"{out}/history")
+    base = table.select(KEY, LABEL).join(boosted.select(KEY, "FOLD", F.col("SCORE").alias("BOOSTED")), KEY)
+    base = base.join(forests, KEY, "left").join(history.select(KEY, F.col("MAX_LOAN_PREDICT").alias("HISTORY")), KEY, "left")
+    stored = stacked_scores(cut_lineage(base), out)
+    _finish(spark, "stacked", stored.select(KEY, "DATASET", "FOLD", "SCORE"), table.filter(F.col(LABEL).isNotNull()).select(KEY, LABEL), f"{out}/final")
+    return stored
 
 
 # --- kernel projection --------------------------------------------------------------------
@@ -288,28 +324,30 @@ def run_kernel_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- random search ---------------------------------------------------------------------
 
 
-def run_random_search_tuning(
-    spark: SparkSession, tables_dir: str, n_candidates: int = 200, parallelism: int = 4
-) -> DataFrame:
-    """Random search over boosted-tree parameters on the training table.
+def random_search_tuning(table: DataFrame, folder: str, n_candidates: int = 200) -> DataFrame:
+    """Rank boosted-tree parameters on a joined feature table and refit the best on all labelled rows.
 
-    10% of each class is held out for early stopping, the rest split into
-    three stratified folds; the trials table is stored and the best candidate
-    refitted on all training rows.
+    A tenth of each class ends the training of every candidate, the rest is split into three
+    stratified folds. Run again with the same ``folder``, a stopped search goes on from its
+    stored scores. The refit takes as many rounds as its held-out rows called for.
     """
-    from rollwise.operators.folds import stratified_holdout
-    from rollwise.operators.search import random_search
-
+    spark = table.sparkSession
+    labelled = table.filter(F.col(LABEL).isNotNull())
+    held = stratified_holdout(labelled.select(KEY, LABEL), 0.1).select(KEY, "HOLDOUT")
+    folds = stratified_folds(labelled.join(held.filter("HOLDOUT = 0"), KEY).select(KEY, LABEL), LABEL, KEY, 3).select(KEY, "FOLD")
+    placed = labelled.join(held, KEY).join(folds, KEY, "left").withColumn("FOLD", F.coalesce("FOLD", F.lit(0)))
+    rows = cut_lineage(vectors(placed, feature_columns(table, [KEY, LABEL]), [KEY, LABEL, "FOLD", "HOLDOUT"]))
+    sample = take_sample(rows, KEY, LABEL, ["FOLD", "HOLDOUT"])
+    trials = random_search(spark, sample, f"{folder}/ledger", n_candidates)
+    best = draw_candidates(n_candidates, 42)[trials.filter("RANK = 1").first()["TRIAL"] - 1].preset()
+    rounds = fit_folds(spark, sample, best, [1], fold="HOLDOUT").first()["ROUNDS"]
+    whole = replace(best, max_trees=rounds, patience=rounds)
+    if not path_exists(spark, f"{folder}/best_model"):
+        write_table(fit_folds(spark, sample, whole, [-1]), f"{folder}/best_model")  # no row is in fold -1, so none is left out
+    return trials
+
+
+def run_random_search_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = output_dir(spark, "random_search_tuning")
-    table = cut_lineage(assemble.training_table(Tables(spark, tables_dir)))
-    train, _ = assemble.split_by_label(table)
-    hold = stratified_holdout(train.select(KEY, LABEL), 0.1).select(KEY, "HOLDOUT")
-    fitting = train.join(hold, KEY).filter(F.col("HOLDOUT") == 0).select(KEY, LABEL)
-    folds = stratified_folds(fitting, LABEL, KEY, 3).select(KEY, "FOLD")
-    rows = train.join(hold, KEY).join(folds, KEY, "left").withColumn("FOLD", F.coalesce(F.col("FOLD"), F.lit(0)))
-    features = feature_columns(table, [KEY, LABEL])
-    vec, _ = feature_vectors(rows, rows.limit(0), features, [KEY, LABEL, "FOLD", "HOLDOUT"])
-    vec = cut_lineage(vec.withColumn(LABEL, F.col(LABEL).cast("double")))
-    trials, model, _ = random_search(vec, n_candidates=n_candidates, k=3, parallelism=parallelism)
-    model.write().save(f"{out}/best_model")
+    trials = random_search_tuning(cut_lineage(assemble.training_table(Tables(spark, tables_dir))), out)
     return write_table(trials, f"{out}/trials")

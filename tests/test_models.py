@@ -4,12 +4,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from rollwise.operators.folds import stratified_folds
+from rollwise.operators.boosting import Preset, Scorer, auc, fit, fit_folds, score_folds, take_sample, vectors
+from rollwise.operators.folds import stratified_folds, stratified_holdout
 from rollwise.operators.metrics import roc_auc
-from rollwise.operators.models import BoostedPreset, best_round, cross_val_boosted, feature_vectors, first_rounds, scores_by_round
+from rollwise.operators.search import random_search
 from rollwise.operators.validation import LabelMeanScorer
+from rollwise.plans.stored_model import fit_stored_model, score_stored_model
+from rollwise.session import output_dir
 
-SMALL = BoostedPreset("test_small", 20, 0.3, 3, 1.0, 1.0, 5)
+NAMES = ["x1", "x2", "x3", "x4"]
+SMALL = Preset("test_small", 60, 0.3, 3, 1.0, 1.0, min_rows=5, patience=20)
 
 
 def _planted(spark, permute: bool):
@@ -28,46 +32,78 @@ def _planted(spark, permute: bool):
 
 def _oof_auc(spark, permute: bool) -> float:
     df = _planted(spark, permute)
-    folded = stratified_folds(df, k=3)
-    train_vec, test_vec = feature_vectors(folded, df.limit(20), ["x1", "x2", "x3", "x4"], ["SK_ID_CURR", "TARGET", "FOLD"])
-    train_vec = train_vec.withColumn("TARGET", F.col("TARGET").cast("double"))
-    result = cross_val_boosted(train_vec, test_vec, SMALL, ["x1", "x2", "x3", "x4"], 3)
-    preds = result.predictions
-    assert preds.filter(F.col("DATASET") == "train").count() == 600
-    imps = {r["FEATURE"]: r["IMPORTANCE"] for r in result.importances.filter("FOLD = 1").collect()}
+    rows = vectors(stratified_folds(df, k=3), NAMES, ["SK_ID_CURR", "TARGET", "FOLD"])
+    models = fit_folds(spark, take_sample(rows, "SK_ID_CURR", "TARGET", ["FOLD"]), SMALL, [1, 2, 3]).collect()
+    assert sorted(m["MODEL"] for m in models) == [1, 2, 3]
     if not permute:
-        assert imps["x1"] > imps["x4"]
-    scored = preds.filter(F.col("DATASET") == "train").join(df.select("SK_ID_CURR", "TARGET"), "SK_ID_CURR")
-    return roc_auc(scored, "SCORE", "TARGET").first()["AUC"]
+        assert all(m["GAIN"][0] > m["GAIN"][3] for m in models)
+    scored = score_folds(rows, models, "SK_ID_CURR").join(df.select("SK_ID_CURR", "TARGET"), "SK_ID_CURR")
+    found = roc_auc(scored, "SCORE", "TARGET").first()
+    assert found["ROWS"] == 600
+    return found["AUC"]
 
 
 def test_boosted_trees_find_the_signal_and_not_noise(spark):
-    assert _oof_auc(spark, permute=False) > 0.75
+    assert _oof_auc(spark, permute=False) > 0.8
     assert 0.35 < _oof_auc(spark, permute=True) < 0.65
 
 
-def test_boosting_goes_on_while_rounds_without_gain_are_few(spark):
-    df = _planted(spark, permute=False)
-    names = ["x1", "x2", "x3", "x4"]
-    train, test = feature_vectors(stratified_folds(df, k=2), df.limit(20), names, ["SK_ID_CURR", "TARGET", "FOLD"])
-    train = train.withColumn("TARGET", F.col("TARGET").cast("double"))
-    stumps = BoostedPreset("test_stumps", 40, 0.02, 1, 1.0, 0.5, 5, patience=10)
-    preds = cross_val_boosted(train, test, stumps, names, 2).predictions.filter("DATASET = 'train'")
-    # One or two stumps would tell four groups of rows apart at most.
-    assert preds.groupBy("FOLD").agg(F.count_distinct("SCORE").alias("n")).agg(F.min("n")).first()[0] > 4
-
-    model = stumps.estimator(12).fit(train)
-    for n in (5, 12):
-        part = first_rounds(model, n)
-        assert part.getNumTrees == n and len(part.featureImportances) == 4
-        raw = [r[0][1] for r in part.transform(train).select("rawPrediction").collect()]
-        found = [r[0] for r in scores_by_round(model, train).filter(F.col("ROUND") == n).select("SCORE").collect()]
-        np.testing.assert_allclose(sorted(found), sorted(raw))
-
-
-def test_best_round():
-    assert best_round([0.5, 0.6, 0.6, 0.55, 0.7], 2) == (2, True)
-    assert best_round([0.5, 0.6, 0.6, 0.55, 0.7], 3) == (5, False)
+def _made_up(n: int = 400) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(n, 3)).astype(np.float32)
+    x[rng.random((n, 3)) < 0.2] = np.nan
+    y = ((np.nan_to_num(x[:, 0], nan=2.0) > 0.5) ^ (rng.random(n) < 0.1)).astype(int)
+    return x, y, np.arange(n) % 4 == 0
+
+
+def test_training_ends_after_rounds_without_gain():
+    x, y, held = _made_up()
+    slow = Preset("test", 500, 0.02, 2, 0.8, 0.7, min_rows=5, patience=25)
+    short, long = fit(slow, x, y, held), fit(Preset("test", 500, 0.02, 2, 0.8, 0.7, min_rows=5, patience=120), x, y, held)
+    assert 1 <= short["ROUNDS"] <= long["ROUNDS"] < 500 and long["AUC"] >= short["AUC"]
+    # The kept rounds give the AUC that ended the training, also from raw values.
+    assert abs(auc(Scorer(long).score(x[held]), y[held]) - long["AUC"]) < 1e-9
+    assert fit(slow, x, y, np.zeros(len(y), bool))["ROUNDS"] == 25  # no held-out rows to tell a gain
+
+
+def test_leaves_keep_their_bounds():
+    x, y, held = _made_up()
+    model = fit(Preset("test", 5, 0.5, 3, 1.0, 1.0, leaves=4, min_rows=40, patience=5), x, y, held)
+    ends = [*model["ROOT"][1:], len(model["FEATURE"])]
+    assert all(model["FEATURE"][a:b].count(-1) <= 4 for a, b in zip(model["ROOT"], ends))
+    feature, cut = model["FEATURE"][0], model["CUT"][0]
+    goes_right = (x[~held][:, feature] > cut).sum()
+    assert 40 <= goes_right <= (~held).sum() - 40
+
+
+def test_auc_counts_ties_half():
+    assert auc(np.array([1.0, 1.0, 2.0, 0.0]), np.array([0, 1, 1, 0])) == 3.5 / 4
+    assert np.isnan(auc(np.array([1.0, 2.0]), np.array([1, 1])))
+
+
+def test_a_stopped_search_goes_on(spark):
+    labelled = _planted(spark, permute=False)
+    held = stratified_holdout(labelled, 0.2).select("SK_ID_CURR", "HOLDOUT")
+    rows = vectors(stratified_folds(labelled, k=2).join(held, "SK_ID_CURR"), NAMES, ["SK_ID_CURR", "TARGET", "FOLD", "HOLDOUT"])
+    sample, ledger = take_sample(rows, "SK_ID_CURR", "TARGET", ["FOLD", "HOLDOUT"]), output_dir(spark, "test_search")
+    first = random_search(spark, sample, ledger, 2, k=2, at_once=2).collect()
+    trials = random_search(spark, sample, ledger, 4, k=2, at_once=2).collect()
+    assert {(r["TRIAL"], r["MEAN_AUC"]) for r in first} <= {(r["TRIAL"], r["MEAN_AUC"]) for r in trials}
+    assert sorted(r["RANK"] for r in trials) == [1, 2, 3, 4]
+    by_rank = [r["MEAN_AUC"] for r in sorted(trials, key=lambda r: r["RANK"])]
+    assert by_rank == sorted(by_rank, reverse=True)
+
+
+def test_stored_model_scores_a_row_alike_in_any_company(spark):
+    rows = _planted(spark, permute=False).withColumn("KIND", F.when(F.col("x1") > 0.5, "high").when(F.col("x1") > 0, "low"))
+    folder = output_dir(spark, "test_stored")
+    fit_stored_model(rows, folder, SMALL)
+    new = rows.drop("TARGET").withColumn("KIND", F.when(F.col("SK_ID_CURR") % 5 == 0, "never seen").otherwise(F.col("KIND")))
+    new = new.withColumn("x2", F.when(F.col("SK_ID_CURR") % 7 == 0, F.lit(float("inf"))).otherwise(F.col("x2")))
+    together = {r[0]: r[1] for r in score_stored_model(new, folder).collect()}
+    assert len(together) == 600 and all(0 <= v <= 1 for v in together.values())
+    few = new.filter("SK_ID_CURR in (0, 7, 11, 35)").orderBy(F.desc("SK_ID_CURR"))
+    assert {r[0]: r[1] for r in score_stored_model(few, folder).collect()} == {k: together[k] for k in (0, 7, 11, 35)}
 
 
 def test_label_mean_cross_validation_never_sees_its_own_label(spark):
