@@ -71,7 +71,9 @@ def anchor_order(text: np.ndarray, up: np.ndarray, depth: int, folder: str, limi
     mark[anchors] = True
     by_byte = anchors[np.argsort(text[anchors], kind="stable")]
     order = np.concatenate([p[mark[p]] for p in induce(text, up, by_byte, folder, limit)])
-    place = np.searchsorted(anchors, order)
+    number = np.zeros(len(text), np.int32)
+    number[anchors] = np.arange(len(anchors))
+    place = number[order]
     size = np.append(np.diff(anchors) + 1, len(text) - anchors[-1])[place]
     new = size[1:] != size[:-1]
     new |= (place[1:] == len(anchors) - 1) | (place[:-1] == len(anchors) - 1)  # the last one ends with the text
@@ -85,15 +87,15 @@ def anchor_order(text: np.ndarray, up: np.ndarray, depth: int, folder: str, limi
     names = np.empty(len(anchors), np.int64)
     names[place] = np.concatenate([[0], np.cumsum(new)])
     step = 1
-    while names.max() + 1 < len(names) and 2 * step < 2 * depth:  # anchors are two bytes apart at least
+    while names.max() + 1 < len(names) and 2 * step < depth:  # anchors are two bytes apart at least
         after = np.zeros(len(names), np.int64)
         after[:-step] = names[step:] + 1
         keys = names * (len(names) + 1) + after
-        place = np.argsort(keys, kind="stable")
+        place = np.argsort(keys)  # equal keys may come in any order
         keys = keys[place]
         names[place] = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
         step *= 2
-    return anchors[np.argsort(names, kind="stable")]
+    return anchors[np.argsort(names)]
 
 
 def same_start(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
