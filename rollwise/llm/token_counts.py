@@ -145,7 +145,8 @@ def count_long(docs: DataFrame, source: str, piece: int, overlap: int) -> DataFr
     """(row, n_tokens) for distinct ``row`` and any ``text``; overlaps widen until every text is joined."""
     found = None
     while True:
-        counted = cut_lineage(join_pieces(encode_pieces(cut(docs, piece, overlap), source, overlap)))
+        encoded = cut_lineage(encode_pieces(cut(docs, piece, overlap), source, overlap))  # read twice, as left and right neighbours
+        counted = cut_lineage(join_pieces(encoded))
         whole = counted.filter("n_tokens IS NOT NULL")
         found = whole if found is None else found.union(whole)
         failed = counted.filter("n_tokens IS NULL")
