@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of up to this many bytes are merged by rescanning their ranks.
 SHORT_WORD = 96
-#: Distinct words whose ids a task remembers before it forgets the later half.
-REMEMBERED = 200_000
+#: Distinct words whose ids a task remembers before it forgets the later half, and their most characters.
+REMEMBERED, LONGEST = 200_000, 64
 #: Texts that a task encodes or decodes together.
 AT_ONCE = 1000
 NO_RANK = 1 << 60
@@ -43,8 +43,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of every token by id, from a model's parsed JSON; unused ids have none."""
+    letters, ids = byte_letters(), spec["model"]["vocab"]
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    tokens = [b""] * (1 + max([*ids.values(), *added.values()]))
+    for token, i in ids.items():
+        tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    for token, i in added.items():
+        tokens[i] = token.encode()
+    return tokens
+
+
 class Vocabulary:
-    """Merges and tokens of a byte-level BPE model, read from the text of its JSON file."""
+    """Merges and special tokens of a byte-level BPE model, read from the text of its JSON file."""
 
     def __init__(self, source: str):
         spec = json.loads(source)
@@ -63,13 +75,7 @@ class Vocabulary:
         self.pairs = np.array([a << 32 | b for a, b in order] or [-1], np.int64)
         self.pair_rank = np.array([self.rank[p] for p in order] or [NO_RANK], np.int64)
         self.merged_id = np.array(self.merged, np.int32)
-        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.special = added
-        self.tokens = [b""] * (1 + max([*ids.values(), *added.values()]))
-        for token, i in ids.items():
-            self.tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        for token, i in added.items():
-            self.tokens[i] = token.encode()
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The packed ids of each word."""
@@ -165,20 +171,27 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.long: set[str] = set()
         self.words = regex.compile(WORDS).findall
         self.spaces = re.compile(r" (?=\s|$)").search
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")").split if vocabulary.special else None
         self.marks = tuple(vocabulary.special)
 
     def learn(self, texts: list[str]) -> None:
-        """Encode, all together, the stretches and words that these texts bring in."""
+        """Encode, all together, the stretches and words that these texts bring in.
+
+        Long ones stay until the next call only, so the number of those remembered bounds their size.
+        """
         for memory in (self, self.known):
+            for word in [w for w in self.long if w in memory]:
+                del memory[word]
             forget(memory, REMEMBERED)
         new = [s for s in set().union(*(t.split(" ") for t in texts)) if s not in self]
         words = list(map(self.words, map(" ".__add__, new)))
         self.known.update(self.vocabulary.encode_words(list(set().union(*words).difference(self.known))))
         known = self.known.__getitem__
         self.update((s, b"".join(map(known, w))) for s, w in zip(new, words))
+        self.long = {w for w in set().union(new, *words) if len(w) > LONGEST}
 
     def pack(self, text: str) -> bytes:
         """The ids of a text that may not be cut at its spaces, or of a first stretch."""
@@ -221,6 +234,23 @@ def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.slice(start, AT_ONCE)
 
 
+def packed_ids(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    packed = encoder.encode_all(texts.to_pylist())
+    offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
+
+
+def decoded_texts(tokens: pa.Array, ids: pa.ListArray) -> list[str]:
+    """The text of each list of ids; the last of ``tokens`` is empty and stands for unknown ids."""
+    flat = np.asarray(ids.flatten().fill_null(-1), dtype=np.int64)
+    flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
+    found = tokens.take(pa.array(flat))
+    ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[found.offset : found.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
+    data = memoryview(found.buffers()[2] or b"")
+    cuts = ends[np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])].tolist()
+    return [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+
+
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids`` with the token ids of the whole of ``text``.
 
@@ -235,9 +265,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(source))
         for part in pieces(batches):
-            packed = encoder.encode_all(part.to_pylist())
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
+            yield packed_ids(encoder, part)
 
     return docs.withColumn(ids, token_ids(F.col(text)))
 
@@ -252,19 +280,29 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array([*Vocabulary(source).tokens, b""], pa.large_binary())
+        tokens = pa.array([*token_bytes(json.loads(source)), b""], pa.large_binary())
         for part in pieces(batches):
-            flat = np.asarray(part.flatten().fill_null(-1), dtype=np.int64)
-            flat = np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat)
-            found = tokens.take(pa.array(flat))
-            ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[found.offset : found.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
-            data = memoryview(found.buffers()[2] or b"")
-            cuts = ends[np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])].tolist()
-            yield pa.array([bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
+            yield pa.array(decoded_texts(tokens, part), pa.string())
 
     return docs.withColumn(text, decoded(F.col(ids)))
 
 
+def encode_checked(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", same: str = "decodes") -> DataFrame:
+    """As ``encode``, and add ``same``: whether the ids decode to the text. One step does both, so texts are handed over once."""
+    source = read_text(tokenizer_file)
+
+    @F.arrow_udf("struct<ids: array<int>, same: boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(Vocabulary(source))
+        tokens = pa.array([*token_bytes(json.loads(source)), b""], pa.large_binary())
+        for part in pieces(batches):
+            found = packed_ids(encoder, part)
+            equal = [a == (b or "") for a, b in zip(decoded_texts(tokens, found), part.to_pylist())]
+            yield pa.StructArray.from_arrays([found, pa.array(equal, pa.bool_())], ["ids", "same"])
+
+    return docs.withColumn("__checked", checked(F.col(text))).withColumns({ids: F.col("__checked.ids"), same: F.col("__checked.same")}).drop("__checked")
+
+
 def run_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; token counts and digests of both directions.
 

@@ -64,37 +64,38 @@ def block_quotas(cells: DataFrame, block: int) -> DataFrame:
     return cells.join(won, same, "left").withColumn("quota", F.col("sure") + F.coalesce("won", F.lit(0))).drop("s", "o", "won", "blocks", "slack", "all", "sure", "top", "left")
 
 
-def mix(
-    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, block: int = 16, shard_words: int = 2_000_000, seed: int = 7,
-    key: str = "doc_id", source: str = "source", text: str = "text",
+def place(
+    docs: DataFrame, carry: list[str], key: str, source: str, text: str,
+    weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, block: int = 16, shard_words: int = 2_000_000, source_words: int = 10_000, seed: int = 7,
 ) -> DataFrame:
-    """Decide how much of every document the mix takes.
+    """Every row as a struct ``row`` of the columns ``carry``, with its size, source_size, target and pieces.
 
-    Returns (doc_id, source, size, source_size, target, taken, pieces): sizes in words,
-    ``taken`` with repeats, and ``pieces`` the word ranges [from, to) to emit. Null texts
-    count 0 words and are never taken; a null source is a source of its own. The
-    same rows and seed give the same mix; rows that repeat an id are told apart by size only.
+    Rows are dealt with one by one, so those without an id or with that of another one stay
+    apart. Shards hold about ``shard_words``, and a source at least ``source_words`` in each of its shards.
     """
-    sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = cut_lineage(sized)  # a few bytes a document, read several times below
-    words = sized.agg(F.sum("size")).first()[0] or 0
-    shards = -(-words // shard_words) or 1
-    sized = sized.withColumn("order", F.xxhash64(F.lit(seed), "doc_id")).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(shards)))
-
-    targets = source_targets(sized, weights, share).withColumnRenamed("source", "t_source")
-    cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("ring"))
-    cells = cells.join(targets, F.col("source").eqNullSafe(F.col("t_source")))
-    cells = cells.withColumn("votes", F.when(F.col("ring") > 0, F.col("target") * F.col("ring") / F.col("source_size")).otherwise(0.0))
-    cells = block_quotas(cells.drop("t_source"), block)
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row"), F.col(source).alias("source"), F.col(key).alias("id"), size.alias("size"), F.xxhash64(F.lit(seed), key, text).alias("draw"))
+    sized = cut_lineage(rows.select("source", "size", "draw"))  # a few bytes a document
+    shards = -(-(sized.agg(F.sum("size")).first()[0] or 0) // shard_words) or 1
+
+    # A source spreads over no more shards than it can fill, so that rounding to blocks hardly moves it from its target.
+    spread = F.greatest(F.lit(1), F.least(F.lit(shards), F.floor(F.col("source_size") / source_words)))
+    first = F.pmod(F.xxhash64(F.lit(seed + 1), "source"), F.lit(shards))
+    targets = cut_lineage(source_targets(sized, weights, share).withColumns({"spread": spread, "first": first}).withColumnRenamed("source", "of"))
+    shard = F.pmod(F.col("first") + F.pmod(F.shiftright("draw", 8), "spread"), F.lit(shards))
+
+    def dealt(documents: DataFrame) -> DataFrame:
+        return documents.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", shard)
+
+    cells = dealt(sized).groupBy("source", "shard").agg(F.sum("size").alias("ring"), *(F.first(c).alias(c) for c in ("source_size", "target")))
+    cells = block_quotas(cells.withColumn("votes", F.when(F.col("ring") > 0, F.col("target") * F.col("ring") / F.col("source_size")).otherwise(0.0)), block)
     starts = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), F.greatest(F.ceil(F.col("ring") / block), F.lit(1))) * block
-    cells = cells.select(
-        F.col("source").alias("c_source"), F.col("shard").alias("c_shard"), "source_size", "target", "ring", starts.alias("start"),
-        F.least(F.col("quota") * block, MOST * F.col("ring")).alias("run"),
-    )
+    run = F.least(F.col("quota") * block, MOST * F.col("ring"))
+    cells = cells.select(F.col("source").alias("c_source"), F.col("shard").alias("c_shard"), "ring", starts.alias("start"), run.alias("run"))
 
-    placed = sized.join(cells, F.col("source").eqNullSafe(F.col("c_source")) & (F.col("shard") == F.col("c_shard")))
-    ring = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("begin", F.sum("size").over(ring) - F.col("size"))
+    found = dealt(rows).join(cells, F.col("source").eqNullSafe(F.col("c_source")) & (F.col("shard") == F.col("c_shard")))
+    ring = Window.partitionBy("source", "shard").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumn("begin", F.sum("size").over(ring) - F.col("size"))
 
     def piece(turn: int) -> Column:
         """The words of this document that the run passes on the ring's given turn."""
@@ -104,23 +105,39 @@ def mix(
         return F.struct(low.cast("long").alias("from"), high.cast("long").alias("to"))
 
     pieces = F.filter(F.array(*(piece(k) for k in range(MOST + 1))), lambda p: p["to"] > p["from"])
-    placed = placed.withColumn("pieces", pieces)
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["to"] - p["from"])
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "pieces")
+    return found.withColumn("pieces", pieces).select("row", "size", "source_size", "target", taken.alias("taken"), "pieces")
+
+
+def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options: object) -> DataFrame:
+    """Decide how much of every document the mix takes; ``options`` are those of ``place``.
+
+    Returns (doc_id, source, size, source_size, target, taken, pieces): sizes in words,
+    ``taken`` with repeats, and ``pieces`` the word ranges [from, to) to emit. Null texts
+    count 0 words and are never taken; a null source is a source of its own. The
+    same rows and seed give the same mix.
+    """
+    found = place(docs, [key, source], key, source, text, **options)
+    return found.select(F.col("row")[key].alias("doc_id"), F.col("row")[source].alias("source"), "size", "source_size", "target", "taken", "pieces")
 
 
-def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: object) -> DataFrame:
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", whole: bool = False, **options: object) -> DataFrame:
     """The documents as the mix takes them, in their own columns: one row for each pass over a document.
 
-    A document at the end of a run is cut to the words taken, joined by single spaces; others
-    keep their text as it is. Ids must be unique here, since the mix is joined by id.
+    A document at the end of a run is cut to the words taken, with the white space between
+    them. With ``whole``, texts stay as they are, and a document is taken as many times as
+    comes nearest to its words taken, half a time counting as one.
     """
-    taken = mix(docs, key=key, text=text, **options).filter("taken > 0").select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.explode("pieces").alias("__piece"))
-    rows = docs.join(taken, F.col(key) == F.col("__id"))
-    start, end = F.col("__piece")["from"], F.col("__piece")["to"]
-    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), (start + 1).cast("int"), (end - start).cast("int")), " ")
-    whole = (start == 0) & (end == F.col("__size"))
-    return rows.withColumn(text, F.when(whole, F.col(text)).otherwise(cut)).select(*docs.columns)
+    found = place(docs, docs.columns, key, source, text, **options).filter("taken > 0")
+    if whole:
+        times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+        return found.withColumn("time", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+    found = found.withColumn("piece", F.explode("pieces"))
+    start, end, own = F.col("piece")["from"], F.col("piece")["to"], F.col("row")[text]
+    words = F.regexp_extract_all(own, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.rtrim(F.array_join(F.slice(words, (start + 1).cast("int"), (end - start).cast("int")), ""), F.lit(" \t\n\x0b\x0c\r"))
+    left = F.when((start == 0) & (end == F.col("size")), own).otherwise(cut)
+    return found.select(*(left.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,21 @@ def test_long_words_merge_like_short_ones(monkeypatch):
     assert words.encode_words(["thethethe", "aaaaaaa", " inging"]) == found
 
 
+def test_encoding_with_a_check_equals_both_steps(spark, odd_docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    steps = bpe.decode(bpe.encode(odd_docs, file), file, text="decoded").collect()
+    checked = bpe.encode_checked(odd_docs, file).collect()
+    assert [(r.ids, r.decoded == (r.text or "")) for r in steps] == [(r.ids, r.decodes) for r in checked]
+
+
+def test_encoder_forgets_long_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = bpe.Encoder(bpe.Vocabulary(f.read()))
+    encoder.encode_all(["short " + "long" * 100])
+    encoder.encode_all(["next"])
+    assert max(map(len, [*encoder, *encoder.known])) <= bpe.LONGEST + 1
+
+
 def test_token_files_read_back(spark, odd_docs, no_docs, tmp_path):
     path, model = tokenizer("word_bpe_49k.json")
     folder = f"file://{tmp_path}/files"
@@ -227,6 +242,24 @@ def test_mix_meets_targets_and_repeats_itself(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_small_sources_keep_their_target_among_many_shards(spark):
+    rng = random.Random(2)
+    docs = [(i, "w " * 40, "large") for i in range(5000)] + [(9000 + i, "w " * rng.randint(20, 60), "small") for i in range(10)]
+    mixed = mixing.mix(spark.createDataFrame(docs, DOCS), weights=(3, 3), shard_words=1000, source_words=400).collect()
+    for source in ("large", "small"):
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(16, 0.01 * own[0].target)
+
+
+def test_mixed_documents_keep_whole_texts_and_rows_with_no_id_of_their_own(spark):
+    rows = [(None, "one\ntwo  three", "a", 1), (None, "four", "a", 2), (7, "five\n\nsix", "a", 3), (7, "seven", "a", 4), (7, "seven", "a", 4), (8, None, "a", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target int")
+    whole = mixing.mixed_documents(docs, share=2.0, whole=True).collect()
+    assert sorted(map(tuple, whole), key=repr) == sorted([r for r in rows[:5] for _ in range(2)], key=repr)
+    cut = {r.text for r in mixing.mixed_documents(docs, share=0.6, block=1).collect()}
+    assert cut and all(any(part in (r[1] or "") for r in rows) for part in cut)
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(alphabet="<>/s[]INT\\ a", max_size=30), min_size=1, max_size=20))
 def test_control_strings_are_escaped_reversibly(spark, texts):
