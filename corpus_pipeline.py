@@ -45,15 +45,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source to its target; a document taken twice gives two rows."""
-    return with_text(mixing.mixed_documents(docs, text="text").withColumn("__text", F.col("text")), "__text")
+    """Take each source to its target in whole documents; one taken twice gives two rows."""
+    return mixing.mixed_documents(docs, whole=True)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), file), file, text="decoded")
-    return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    tokens = bpe.encode_checked(docs.select("doc_id", "lang", "source", "text"), file)
+    return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "decodes")
 
 
 STAGES = [
