@@ -175,6 +175,7 @@ def global_positions(
     ).drop("_bk")
 
 
-def sort_within_groups(df: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
-    """Rows clustered by ``group`` and sorted inside each partition."""
-    return df.repartition(group).sortWithinPartitions(group, *order)
+def sort_within_groups(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Rows in ranges of ``group`` and ``order`` and sorted within each, so that stored
+    groups lie together in order, the largest over several files."""
+    return df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
