@@ -13,7 +13,8 @@ from rollwise.operators.columns import (
     not_equal,
     union_tagged,
 )
-from rollwise.sources.csv import csv_scan
+from rollwise.session import output_dir
+from rollwise.sources.csv import csv_scan, load_deliveries
 
 
 def test_selection_and_filters(spark):
@@ -44,3 +45,15 @@ def test_csv_scan_with_declared_schema_and_cap(spark):
     back = csv_scan(spark, folder, schema=df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert csv_scan(spark, folder, schema=df.schema, limit=1).count() == 1
+
+
+def test_deliveries_load_by_header_name(spark, tmp_path):
+    # A made-up delivery: columns reordered, one missing, one that nobody declared.
+    (tmp_path / "t.csv").write_text('NOTE,B,A\nx,"say ""hi"", you",1\nx,"",2\nx,,2\nx, b ,\n')
+    schema = spark.createDataFrame([], "A bigint, B string, C double").schema
+    out = output_dir(spark, "test_deliveries")
+    report = {r["COLUMN_NAME"]: tuple(r)[2:] for r in load_deliveries(spark, {"t": str(tmp_path / "t.csv")}, {"t": schema}, out).collect()}
+    assert report == {"A": ("loaded", 1, 3, 3, 2), "B": ("loaded", 2, 2, 3, 3), "C": ("missing", 3, None, 0, 0), "NOTE": ("extra", None, 1, None, None)}
+    stored = spark.read.parquet(f"{out}/t")
+    assert stored.schema == schema
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted([(1, 'say "hi", you', None), (2, "", None), (2, None, None), (None, " b ", None)], key=repr)
