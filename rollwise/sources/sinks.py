@@ -8,6 +8,7 @@ resumed build) never sees a half-written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,15 +39,17 @@ def publish(spark: SparkSession, staging: str, target: str) -> None:
         raise OSError(f"could not publish {staging} as {target}")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` atomically to ``path`` and return the stored table.
 
+    A filter on the columns in ``partition_by`` then reads only the files that match.
+
     Returning the stored copy cuts the lineage: later steps read the files
     instead of recomputing the plan.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(staging)
+    df.write.format(fmt).partitionBy(*partition_by).save(staging)
     publish(spark, staging, path)
     return spark.read.format(fmt).load(path)
 

@@ -12,6 +12,7 @@ missing first column go to a quarantine output instead of the table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -44,8 +45,12 @@ def streams_from(path: str) -> bool:
         return False
 
 
-def _record_reader(batch_rows: int):
-    """The per-archive parser run in the Python workers; takes the archives' paths or contents."""
+def _record_reader(batch_rows: int, columns: Mapping[str, Sequence[str]]):
+    """The per-archive parser run in the Python workers; takes the archives' paths or contents.
+
+    Fields of the tables in ``columns`` come in the order given there, found by the file's
+    header. A record with too few or too many fields stays as it is, and one too long to pass.
+    """
 
     def records(batches):
         import csv
@@ -70,9 +75,14 @@ def _record_reader(batch_rows: int):
                         table = name[:-4] if name.lower().endswith(".csv") else name
                         with archive.open(member) as raw:
                             reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                            next(reader, None)  # header
+                            header, wanted = next(reader, []), columns.get(table)
+                            places = [header.index(c) if c in header else None for c in wanted] if wanted and header != list(wanted) else None
                             lines, fields = [], []
                             for i, rec in enumerate(reader, start=1):
+                                if places is not None and len(rec) == len(header):
+                                    rec = ["" if p is None else rec[p] for p in places]
+                                elif places is not None:
+                                    rec = rec + [""] * max(1, len(places) + 1 - len(rec))
                                 lines.append(i)
                                 fields.append([v if v != "" else None for v in rec])
                                 if len(lines) >= batch_rows:
@@ -84,12 +94,13 @@ def _record_reader(batch_rows: int):
     return records
 
 
-def zip_csv_records(spark: SparkSession, archive_dir: str) -> DataFrame:
+def zip_csv_records(spark: SparkSession, archive_dir: str, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Every data record of every CSV in every ``*.zip`` under ``archive_dir``:
-    TABLE_NAME (the member's file name without ``.csv``), LINE, FIELDS."""
+    TABLE_NAME (the member's file name without ``.csv``), LINE, FIELDS. Fields follow
+    ``columns`` for the tables named there, else the file."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_dir)
     source = "path" if streams_from(archive_dir) else "content"
-    return archives.select(source).mapInPandas(_record_reader(BATCH_ROWS), RECORD_SCHEMA)
+    return archives.select(source).mapInPandas(_record_reader(BATCH_ROWS, dict(columns or {})), RECORD_SCHEMA)
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -117,13 +128,13 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
 def ingest_zipped_tables(
     spark: SparkSession, archive_dir: str, schemas: dict[str, StructType], out_dir: str
 ) -> DataFrame:
-    """Parse every archived table with its declared schema and store it as Parquet.
+    """Parse every archived table with its declared schema, columns found by name, and store it as Parquet.
 
     Valid records of table T go to ``{out_dir}/{T}``, rejected ones to
     ``{out_dir}/quarantine/{T}``. Returns TABLE_NAME, ROWS_READ, ROWS_REJECTED,
     ROWS_WRITTEN per table.
     """
-    records = write_table(zip_csv_records(spark, archive_dir), f"{out_dir}/_records")
+    records = write_table(zip_csv_records(spark, archive_dir, {t: s.fieldNames() for t, s in schemas.items()}), f"{out_dir}/_records", partition_by=["TABLE_NAME"])
     report = []
     for table, schema in schemas.items():
         rows = typed_records(records.filter(F.col("TABLE_NAME") == table), schema)

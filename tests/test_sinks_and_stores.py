@@ -13,7 +13,7 @@ from rollwise.plans.history import installment_features
 from rollwise.sources import sinks, store as stores
 from rollwise.sources.sinks import prediction_file_name, write_table
 from rollwise.sources.store import read_store, upsert
-from rollwise.sources.zipped import zip_csv_records
+from rollwise.sources.zipped import ingest_zipped_tables, zip_csv_records
 from rollwise.streaming.installments import InstalmentFeatureStore
 
 
@@ -130,3 +130,13 @@ def test_archives_are_streamed_whatever_their_size(spark, tmp_path):
             assert records.agg(F.count("*"), F.max("LINE"), F.sum(F.col("FIELDS")[0].cast("long"))).first()[:] == (50_000, 50_000, 1_249_975_000)
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+def test_zipped_columns_are_found_by_name(spark, tmp_path):
+    # Made-up archive: columns reordered, one extra, one missing, and a record with a field too many.
+    with zipfile.ZipFile(tmp_path / "t.zip", "w") as archive:
+        archive.writestr("t.csv", "C,X,A\n0.5,x,1\n1.5,x,2\n2.5,x,3,4\n,x,5\n")
+    schema = spark.createDataFrame([], "A int, B string, C double").schema
+    report = ingest_zipped_tables(spark, str(tmp_path), {"t": schema}, f"{tmp_path}/out").first()
+    assert report[:] == ("t", 4, 1, 3)
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/t").collect())) == [(1, None, 0.5), (2, None, 1.5), (5, None, None)]
