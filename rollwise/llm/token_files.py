@@ -9,9 +9,10 @@ document's position, which leads to its offset in the array.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
+import sys
+import types
 import zlib
 from collections.abc import Iterator
 
@@ -120,10 +121,15 @@ class WordEncoder:
             yield from (b"".join(map(self.known.__getitem__, stretches)) for stretches in group)
 
 
-@functools.lru_cache(maxsize=1)
 def worker_encoder(source: str, dtype: str) -> WordEncoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(source, dtype)
+    """The encoder of this Python worker, which keeps its words from task to task.
+
+    It is kept among the worker's modules, since functions sent with a task bring new globals each time.
+    """
+    memory = sys.modules.setdefault("rollwise_worker_memory", types.ModuleType("rollwise_worker_memory"))
+    if getattr(memory, "made_for", None) != (source, dtype):
+        memory.encoder, memory.made_for = WordEncoder(source, dtype), (source, dtype)
+    return memory.encoder
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
