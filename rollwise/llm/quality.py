@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +45,27 @@ def passages(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(rows / np.maximum(rows.sum(1, keepdims=True), 1)), first
 
 
+def attend(weight: np.ndarray, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shares of the rows in their bags, by the exponentials of ``weight``; the weighted sums; and each bag's own weight."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    top = np.maximum.reduceat(weight, first[:-1])
+    share = np.exp(weight - top[owner])
+    total = np.add.reduceat(share, first[:-1])
+    share /= total[owner]
+    return share, np.add.reduceat(share[:, None] * rows, first[:-1]), top + np.log(total)
+
+
+def probability(p: dict[str, np.ndarray], bag: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(bag @ p["score"] + p["score0"], -30, 30)))
+
+
 def forward(p: dict[str, np.ndarray], x: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
     """Scores of the documents whose passages begin at ``first`` (which ends with the row count)."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     h = np.tanh(x @ p["encode"] + p["encode0"])
     t, g = np.tanh(h @ p["look"]), 1 / (1 + np.exp(-(h @ p["gate"])))
-    weight = (t * g) @ p["weigh"]
-    weight = np.exp(weight - np.maximum.reduceat(weight, first[:-1])[owner])
-    weight /= np.add.reduceat(weight, first[:-1])[owner]
-    bag = np.add.reduceat(weight[:, None] * h, first[:-1])
-    score = 1 / (1 + np.exp(-np.clip(bag @ p["score"] + p["score0"], -30, 30)))
-    return {"owner": owner, "h": h, "t": t, "g": g, "weight": weight, "bag": bag, "score": score}
+    weight, bag, total = attend((t * g) @ p["weigh"], h, first)
+    return {"owner": owner, "h": h, "t": t, "g": g, "weight": weight, "bag": bag, "total": total, "score": probability(p, bag)}
 
 
 def gradients(p: dict[str, np.ndarray], x: np.ndarray, first: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -101,12 +112,14 @@ def quality_scores(docs: DataFrame, model: bytes, text: str = "text", out: str =
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         p = dict(np.load(io.BytesIO(model)))
         for batch in batches:
-            texts, scores = batch.to_pylist(), []
-            size = np.cumsum([1 + len(t or b"") // PASSAGE for t in texts]) // AT_ONCE
-            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(size)) + 1):
-                if len(group):
-                    scores.append(forward(p, *passages([texts[i] for i in group]))["score"])
-            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
+            texts, room = [t or b"" for t in batch.to_pylist()], AT_ONCE * PASSAGE
+            parts = [t[i : i + room] for t in texts for i in range(0, len(t) or 1, room)]
+            first = np.cumsum([0, *(-(-(len(t) or 1) // room) for t in texts)])
+            size = np.cumsum([1 + len(t) // PASSAGE for t in parts]) // AT_ONCE
+            groups = np.split(np.arange(len(parts)), np.flatnonzero(np.diff(size)) + 1) if parts else []
+            found = [itemgetter("total", "bag")(forward(p, *passages([parts[i] for i in group]))) for group in groups]
+            bags = attend(*map(np.concatenate, zip(*found)), first)[1] if found else np.zeros((0, ENCODED))
+            yield pa.array(probability(p, bags).astype(np.float64))
 
     return docs.withColumn(out, score(F.col(text).cast("binary")))
 
