@@ -2,7 +2,7 @@
 
 A conversation's turns are cut into windows at turn boundaries, chosen from prefix
 sums of the turns' token counts. Each window starts with the system turn in force and a
-limited stretch of earlier turns for context, and goes on with new turns. The loss mask
+limited stretch of the turns since for context, and goes on with new turns. The loss mask
 covers the assistant texts among the new turns only, so every target counts once.
 
 Everything is DataFrame expressions; a turn is written ``<s>role newline text</s>``.
@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwise.operators.sequence import ordered_scan
+
 #: Strings with a meaning in chat templates, whatever number of backslashes they carry already.
 CONTROL = r"(</?s|\[/?INST)(\\*)([>\]])"
 ESCAPED = r"(</?s|\[/?INST)(\\*)\\([>\]])"
 OPEN, CLOSE = "<s>", "</s>"
 #: Tokens that the marks around a turn count for.
 MARKS = 4
+#: Budgets of tokens in the section of a conversation that one task formats at a time.
+SECTION = 64
 
 
 def escape(text: Column) -> Column:
@@ -36,48 +40,94 @@ def token_estimate(text: Column) -> Column:
     return (F.ceil(F.length(text) / 4) + MARKS).cast("long")
 
 
+def place_turns(turns: DataFrame, section: int, history: int) -> DataFrame:
+    """Number the turns of each conversation and deal them into sections of ``section`` tokens.
+
+    A section also gets what its first windows repeat, as rows that are not its ``own``: the
+    system turn in force, and the turns of the last ``history`` tokens before it.
+    """
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("tokens", token_estimate(F.col("text")))
+    stretch = F.coalesce(F.floor(F.col("turn") / 256).cast("long"), F.lit(-(1 << 63)))
+    rows = ordered_scan(rows, ["conv_id"], [F.col("turn"), F.col("role"), F.col("text")], stretch, running=["tokens"], position="pos")
+    rows = rows.withColumn("before", F.col("cum_tokens") - F.col("tokens")).withColumn("section", F.floor(F.col("before") / section))
+
+    turn = F.struct("pos", "before", "tokens", "role", "text")
+    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    latest = rows.groupBy("conv_id", "section").agg(F.max(F.when(F.col("role") == "system", turn)).alias("t"))
+    system = latest.select("conv_id", "section", F.last("t", ignorenulls=True).over(earlier).alias("t")).filter("t is not null")
+    near_end = F.col("before") >= (F.col("section") + 1) * section - history
+    own = F.struct(F.col("section"), F.lit(True).alias("own"))
+    ahead = F.struct((F.col("section") + 1).alias("section"), F.lit(False).alias("own"))
+    dealt = rows.select("conv_id", turn.alias("t"), F.explode(F.when(near_end, F.array(own, ahead)).otherwise(F.array(own))).alias("to"))
+    return dealt.select("conv_id", "to.section", "t.*", "to.own").unionByName(system.select("conv_id", "section", "t.*", F.lit(False).alias("own")))
+
+
+def choose_windows(turns: Column, budget: int, history: int) -> Column:
+    """The windows of a section: places in ``turns`` of the system turn (0: none), the first repeated turn and the first new one.
+
+    A window takes new turns as long as they fit. Its history follows the system turn and
+    leaves room for the first new turn; a window that opens with a system turn repeats nothing.
+    """
+    none = F.array().cast("array<struct<system: int, low: int, first: int>>")
+    state = F.struct(none.alias("windows"), F.lit(0).cast("long").alias("used"), F.lit(0).alias("system"), F.lit(0).alias("at"))
+
+    def step(s: Column, t: Column) -> Column:
+        at, is_system = s["at"] + 1, t["role"] == "system"
+        held = F.when(is_system, 0).otherwise(s["system"])
+        kept = F.get(turns, held - 1)
+        system_tokens = F.coalesce(kept["tokens"], F.lit(0))
+        room = F.when(is_system, 0).otherwise(F.greatest(F.lit(0), F.least(F.lit(history), budget - system_tokens - t["tokens"])))
+        since = F.greatest(t["before"] - room, F.coalesce(kept["before"] + kept["tokens"], F.lit(0)))
+        low = F.size(F.filter(turns, lambda x: x["before"] < since)) + 1
+        repeated = t["before"] - F.get(turns, low - 1)["before"]
+        opened = F.struct(
+            F.concat(s["windows"], F.array(F.struct(held.alias("system"), low.alias("low"), at.alias("first")))).alias("windows"),
+            (system_tokens + repeated + t["tokens"]).alias("used"),
+        )
+        joins = ~t["own"] | ((s["used"] > 0) & (s["used"] + t["tokens"] <= budget))
+        same = F.struct(s["windows"].alias("windows"), (s["used"] + F.when(t["own"], t["tokens"]).otherwise(0)).alias("used"))
+        after = F.when(joins, same).otherwise(opened)
+        return F.struct(after["windows"].alias("windows"), after["used"].alias("used"), F.when(is_system, at).otherwise(s["system"]).alias("system"), at.alias("at"))
+
+    return F.aggregate(turns, state, step, lambda s: s["windows"])
+
+
 def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) as (conv_id, window, formatted, spans).
 
-    New turns of a window hold at most ``budget`` tokens, unless one turn alone is longer;
-    whole turns from the last ``history`` tokens before them are repeated. ``spans`` lists
-    the turns in ``formatted``: pos (place in the conversation, from 1), role, start (from 1)
-    and length of the escaped text, repeated, and loss, the mask.
+    A window holds at most ``budget`` tokens, repeated turns included, unless its system turn
+    and one new turn alone are longer, and ends where the next turn doesn't fit. Whole turns
+    from the last ``history`` tokens are repeated where they leave room for a new one.
+    ``window`` is the place of the first new turn. ``spans`` lists the turns in ``formatted``:
+    pos (place in the conversation, from 1), role, start (from 1) and length of the escaped
+    text, repeated, and loss, the mask.
+
+    A conversation is formatted in sections of SECTION budgets, so that no task holds a huge
+    one; the last window of a section may have room left.
 
     Null texts and roles are empty. Turns are ordered by turn, role and text, a null turn
     first; repeated rows are turns of their own; rows with a null conv_id form one conversation.
     """
-    conversation = Window.partitionBy("conv_id")
-    ordered = conversation.orderBy("turn", "role", "text")
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("tokens", token_estimate(F.col("text"))).withColumn("pos", F.row_number().over(ordered))
-    by_place = conversation.orderBy("pos")
-    rows = rows.withColumn("before", F.sum("tokens").over(by_place.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
-    # A turn inside one stretch of ``budget`` tokens joins that stretch's window; one that crosses its end stands alone.
-    stretch, last = F.floor(F.col("before") / budget), F.floor((F.col("before") + F.col("tokens") - 1) / budget)
-    rows = rows.withColumn("window", (2 * stretch + (last > stretch).cast("int")).cast("long"))
-
-    turn = F.struct("pos", "role", "text")
-    system = F.last(F.when(F.col("role") == "system", turn), ignorenulls=True).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    earlier = F.collect_list(turn).over(conversation.orderBy("before").rangeBetween(-history, -1))
-    first = F.lag("window").over(by_place)
-    opens = first.isNull() | (first != F.col("window"))
-    rows = rows.withColumn("opens", opens).withColumn("system", system).withColumn("earlier", earlier)
-    windows = rows.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(turn)).alias("new"),
-        F.first(F.when(F.col("opens"), F.struct("system", "earlier")), ignorenulls=True).alias("context"),
-    )
-    repeated = F.array_sort(F.col("context.earlier"))
-    kept = F.when(F.col("context.system").isNotNull() & ~F.exists(repeated, lambda t: t["pos"] == F.col("context.system.pos")), F.array("context.system"))
-    windows = windows.withColumn("context", F.when(kept.isNotNull(), F.concat(kept, repeated)).otherwise(repeated))
+    rows = place_turns(turns, SECTION * max(budget, history), history)
+    sections = rows.groupBy("conv_id", "section").agg(F.array_sort(F.collect_list(F.struct("pos", "before", "tokens", "own", "role", "text"))).alias("turns"))
+    sections = sections.withColumn("windows", choose_windows(F.col("turns"), budget, history))
 
     def written(t: Column, again: bool) -> Column:
         loss = F.lit(False) if again else t["role"] == "assistant"
         head = F.concat(F.lit(OPEN), escape(t["role"]), F.lit("\n"))
         return F.struct(t["pos"].alias("pos"), t["role"].alias("role"), head.alias("head"), escape(t["text"]).alias("body"), F.lit(again).alias("repeated"), loss.alias("loss"))
 
-    pieces = F.concat(F.transform("context", lambda t: written(t, True)), F.transform("new", lambda t: written(t, False)))
-    windows = windows.select("conv_id", "window", pieces.alias("pieces"))
+    def pieces(w: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("windows", i + 1)["first"], F.size("turns") + 1)
+        system = F.slice("turns", F.greatest(w["system"], F.lit(1)), F.least(w["system"], F.lit(1)))
+        repeated = F.concat(system, F.slice("turns", w["low"], w["first"] - w["low"]))
+        new = F.slice("turns", w["first"], end - w["first"])
+        return F.concat(F.transform(repeated, lambda t: written(t, True)), F.transform(new, lambda t: written(t, False)))
+
+    place = F.transform("windows", lambda w: F.get("turns", w["first"] - 1)["pos"].cast("long"))
+    written_windows = F.arrays_zip(place.alias("window"), F.transform("windows", pieces).alias("pieces"))
+    windows = sections.select("conv_id", F.explode(written_windows).alias("w")).select("conv_id", F.col("w.window").alias("window"), F.col("w.pieces").alias("pieces"))
     windows = windows.withColumn("sizes", F.transform("pieces", lambda p: F.length(p["head"]) + F.length(p["body"]) + len(CLOSE)))
 
     def span(p: Column, i: Column) -> Column:

@@ -9,6 +9,8 @@ import hashlib
 import heapq
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -16,6 +18,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from rollwise.llm import bpe, chat, components, mixing, quality, simhash, spill, suffix_dedup, suffix_sort, token_files, toxicity
@@ -91,6 +94,29 @@ def test_token_files_read_back(spark, odd_docs, no_docs, tmp_path):
     assert token_files.read_token_files(empty, f"file://{tmp_path}/none").count() == 0
 
 
+def test_token_encoder_runs_in_a_worker_without_the_library(tmp_path):
+    (tmp_path / "f").write_bytes(cloudpickle.dumps(token_files.worker_encoder))
+    code = """
+import pickle, sys
+make, source = pickle.load(open("f", "rb")), open(sys.argv[1], encoding="utf-8").read()
+assert make(source, "<u2") is pickle.load(open("f", "rb"))(source, "<u2")
+print(len(b"".join(make(source, "<u2").encode_all(["some words"]))), "rollwise" in sys.modules)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code, tokenizer("word_bpe_49k.json")[0]], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout.split()[1:] == ["False"] and int(done.stdout.split()[0]) >= 4, done.stderr
+
+
+def test_quality_of_a_long_text_does_not_depend_on_its_division(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "many words, one text. " * 3000), (2, ""), (3, None), (4, "short")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (4, 0)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "STEPS", 30)
+    model = quality.train_quality(docs, labels)
+    whole = {r.doc_id: r.score for r in quality.quality_scores(docs, model).collect()}
+    monkeypatch.setattr(quality, "AT_ONCE", 7)
+    assert {r.doc_id: r.score for r in quality.quality_scores(docs, model).collect()} == pytest.approx(whole, abs=1e-5)
+
+
 def test_key_index_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 20_000))
     index = token_files.KeyIndex.build(keys, np.arange(len(keys)))
@@ -269,21 +295,72 @@ def test_control_strings_are_escaped_reversibly(spark, texts):
         assert not any(mark in escaped for mark in ("<s>", "</s>", "[INST]", "[/INST]"))
 
 
-def test_chat_windows_hold_every_turn_and_target_once(spark):
-    turns = [(1, 0, "system", "be brief"), *((1, i, "user" if i % 2 else "assistant", f"turn {i} </s>" * (i % 7)) for i in range(1, 60)), (2, 0, None, None), (2, 0, None, None), (None, 5, "assistant", "x" * 3000)]
-    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    windows = chat.format_windows(df, budget=150, history=60)
-    read = chat.read_windows(windows).orderBy("conv_id", "pos").collect()
-    assert [(r.conv_id, r.role, r.text) for r in read if r.conv_id == 1] == [(c, r, t) for c, _, r, t in turns if c == 1]
-    assert len(read) == len(turns)
-    assert sum(r.loss for r in read) == sum(t[2] == "assistant" for t in turns)
-    for w in windows.filter("conv_id = 1").collect():
-        new = [s for s in w.spans if not s.repeated]
-        assert len(new) == 1 or sum(-(-len(t[3]) // 4) + 4 for t in turns[new[0].pos - 1 : new[-1].pos]) <= 150
-        assert w.spans[0].pos == 1  # the system turn stays
+def plain_windows(turns, budget, history):
+    """Windows of one conversation as (places repeated, places new), by the rules in plain Python."""
+    cost = [-(-len(t) // 4) + 4 for _, t in turns]
+    found, at = [], 0
+    while at < len(turns):
+        system = max((i for i in range(at) if turns[i][0] == "system"), default=None)
+        again = [] if system is None or turns[at][0] == "system" else [system]
+        low, room = at, min(history, budget - sum(cost[i] for i in again) - cost[at])
+        while turns[at][0] != "system" and low > (0 if system is None else system + 1) and sum(cost[low - 1 : at]) <= room:
+            low -= 1
+        again += range(low, at)
+        end = at + 1
+        while end < len(turns) and sum(cost[i] for i in again) + sum(cost[at : end + 1]) <= budget:
+            end += 1
+        found.append((again, list(range(at, end))))
+        at = end
+    return found
+
+
+def made_up_turns(seed):
+    """Turns made up for the test, some of them system turns, empty or longer than a window."""
+    rng = random.Random(seed)
+    return [("system" if rng.random() < 0.05 else "user" if i % 2 else "assistant", rng.choice(["ok </s>", "", "turn "]) * rng.choice([1, 7, 30, 30, 200])) for i in range(90)]
+
+
+def test_chat_windows_are_filled_up_to_the_budget(spark):
+    talks = {c: made_up_turns(c) for c in range(6)}
+    talks[6] = [("user", "x" * 380)] * 90
+    df = spark.createDataFrame([(c, i, r, t) for c, turns in talks.items() for i, (r, t) in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = {c: [] for c in talks}
+    for w in chat.format_windows(df, budget=300, history=80).orderBy("conv_id", "window").collect():
+        found[w.conv_id].append(([s.pos - 1 for s in w.spans if s.repeated], [s.pos - 1 for s in w.spans if not s.repeated]))
         assert not any(s.loss for s in w.spans if s.repeated)
-    digest = chat.format_digests(df).filter("conv_id = 1").first()
-    assert digest.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for c, _, r, t in turns if c == 1).encode()).hexdigest()
+    for c in talks:
+        assert found[c] == plain_windows(talks[c], 300, 80)
+
+
+def test_sections_of_a_long_conversation_keep_context_and_turns(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SECTION", 2)
+    turns = [("system", "be brief"), *(t for t in made_up_turns(9) if t[0] != "system")]
+    df = spark.createDataFrame([(1, i, r, t) for i, (r, t) in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    cost, seen = [-(-len(t) // 4) + 4 for _, t in turns], []
+    windows = chat.format_windows(df, budget=300, history=80).orderBy("window").collect()
+    for w in windows:
+        again, new = [s.pos - 1 for s in w.spans if s.repeated], [s.pos - 1 for s in w.spans if not s.repeated]
+        assert (again + new)[0] == 0  # the system turn stays
+        assert again[1:] == list(range(new[0] - len(again[1:]), new[0]))
+        room = min(80, 300 - cost[0] - cost[new[0]])
+        assert new[0] - len(again[1:]) <= 1 or sum(cost[new[0] - len(again[1:]) - 1 : new[0]]) > room
+        assert sum(cost[i] for i in again + new) <= 300 or len(again + new) <= 2
+        seen += new
+    assert seen == list(range(len(turns))) and len(windows) > len(plain_windows(turns, 300, 80))
+
+
+def test_chat_digests(spark):
+    turns = [(1, 0, "system", "be brief"), *((1, i, "user" if i % 2 else "assistant", f"turn {i} </s>" * (i % 7)) for i in range(1, 900)), (2, None, None, None), (2, None, None, None), (2, 0, "user", "hi"), (None, 5, "assistant", "x" * 30000)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(df).collect()
+    for digest in chat.format_digests(df).collect():
+        own = [(r or "", t or "") for c, _, r, t in turns if c == digest.conv_id]
+        targets = "".join(t for r, t in own if r == "assistant")
+        assert digest.n_turns == len(own)
+        assert digest.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert (digest.loss_chars, digest.loss_sha256) == (len(targets), hashlib.sha256(targets.encode()).hexdigest())
+        assert digest.formatted_chars == sum(len(w.formatted) for w in windows if w.conv_id == digest.conv_id)
+    assert chat.format_digests(df).count() == 3
     assert chat.format_digests(df.limit(0)).count() == 0
 
 
