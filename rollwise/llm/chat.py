@@ -139,23 +139,26 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Read the new turns back from formatted windows: (conv_id, pos, role, text, loss)."""
-    spans = windows.select("conv_id", "formatted", F.explode("spans").alias("span")).filter("not span.repeated")
+    """Read the new turns back from formatted windows: (conv_id, pos, role, text, loss, window_chars).
+
+    ``window_chars`` is the window's length at its first new turn and 0 at the others.
+    """
+    spans = windows.select("conv_id", "window", "formatted", F.explode("spans").alias("span")).filter("not span.repeated")
     text = unescape(F.substr("formatted", F.col("span.start"), F.col("span.length")))
-    return spans.select("conv_id", "span.pos", "span.role", text.alias("text"), "span.loss")
+    size = F.when(F.col("span.pos") == F.col("window"), F.length("formatted")).otherwise(0)
+    return spans.select("conv_id", "span.pos", "span.role", text.alias("text"), "span.loss", size.alias("window_chars"))
 
 
 def format_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations, read them back and sum up each: its turns, its loss mask and its size."""
-    windows = format_windows(turns)
-    read = read_windows(windows).groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("pos", "role", "text", "loss"))).alias("turns"))
+    turn = F.struct("pos", "role", "text", "loss")
+    read = read_windows(format_windows(turns)).groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"), F.sum("window_chars").alias("formatted_chars"))
     targets = F.array_join(F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: t["text"]), "")
-    read = read.select(
+    return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
         F.length(targets).cast("long").alias("loss_chars"),
         F.sha2(targets, 256).alias("loss_sha256"),
+        "formatted_chars",
     )
-    sizes = windows.groupBy(F.col("conv_id").alias("id")).agg(F.sum(F.length("formatted")).cast("long").alias("formatted_chars"))
-    return read.join(sizes, read.conv_id.eqNullSafe(sizes.id)).drop("id")
