@@ -25,7 +25,7 @@ from rollwise.functions.scalar import nan_to_null
 from rollwise.plans.history import INSTALMENT_SPEC, installment_rows
 from rollwise.session import cut_lineage
 from rollwise.sources.schemas import schema_of
-from rollwise.sources.store import batch_applied, mark_applied, read_store, store_exists, upsert
+from rollwise.sources.store import batch_applied, mark_applied, read_keys, read_store, upsert
 
 KEY = "SK_ID_CURR"
 VERSION = "NUM_INSTALMENT_VERSION"
@@ -147,13 +147,8 @@ class InstalmentFeatureStore:
             return False
         new = batch_state(batch, batch_id)
         new = cut_lineage(new)
-        if store_exists(self.spark, self.state):
-            touched = new.select(KEY)
-            old = read_store(self.spark, self.state).join(touched, KEY, "left_semi")
-            merged = merge_states(old, new)
-        else:
-            merged = merge_states(new.limit(0), new)
-        merged = cut_lineage(merged)
+        old = read_keys(self.spark, self.state, new, KEY)
+        merged = cut_lineage(merge_states(new.limit(0) if old is None else old, new))
         upsert(self.spark, self.state, merged, KEY, self.n_buckets)
         upsert(self.spark, self.features, features_from_state(merged), KEY, self.n_buckets)
         mark_applied(self.spark, self.log, batch_id)

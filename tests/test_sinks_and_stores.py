@@ -65,6 +65,19 @@ def test_a_stop_inside_an_upsert_loses_nothing(spark, monkeypatch, tmp_path, fir
     assert sorted(map(tuple, read_store(spark, path).collect())) == [*first[:1], (2, "B"), (3, "c")]
 
 
+def test_a_store_reads_only_the_buckets_of_the_keys_and_can_grow(spark, tmp_path):
+    path = f"{tmp_path}/store"
+    assert stores.read_keys(spark, path, spark.range(3), "id") is None
+    upsert(spark, path, spark.range(100).withColumn("v", F.lit("a")), "id", n_buckets=4)
+    few = spark.range(7, 8)
+    found = stores.read_keys(spark, path, few, "id")
+    assert found.collect() == [(7, "a")] and len({os.path.dirname(f) for f in found.inputFiles()}) == 1
+    stores.rebucket(spark, path, "id", 16)
+    assert len(stores.newest_buckets(spark, path)) > 4
+    upsert(spark, path, few.withColumn("v", F.lit("b")), "id")
+    assert sorted(map(tuple, read_store(spark, path).collect())) == [(i, "b" if i == 7 else "a") for i in range(100)]
+
+
 def test_instalment_store_batches_are_idempotent(spark, medium_dir):
     payments = spark.read.parquet(os.path.join(medium_dir, "installments_payments.parquet"))
     parts = payments.randomSplit([0.5, 0.5], seed=3)

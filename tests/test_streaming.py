@@ -75,3 +75,15 @@ def test_balance_risk_stream_equals_batch_scores(spark, small_dir):
     _run(start_balance_risk_stream(spark, f"{root}/in", f"{root}/store", f"{root}/ckpt"))
     expected, _ = loan_risk_table(rows)
     _same(LoanRiskStore(spark, f"{root}/store").scores(), expected, "SK_ID_BUREAU")
+
+
+def test_loan_months_count_once_and_conflicts_are_set_aside(spark):
+    schema = "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string"
+    first = spark.createDataFrame([(1, -1, "2"), (1, -1, "2"), (2, 0, "1"), (3, -2, None), (None, -1, "5")], schema)
+    late = spark.createDataFrame([(1, -3, "1"), (2, 0, "C"), (4, -5, "X"), (3, -2, None)], schema)
+    store = LoanRiskStore(spark, tempfile.mkdtemp(), n_buckets=3)
+    for batch in (first, late, late, first):
+        store.apply(batch)
+    expected, _ = loan_risk_table(first.union(late))
+    _same(store.scores(), expected, "SK_ID_BUREAU")
+    assert [r[0] for r in store.quarantine().collect()] == [2]
