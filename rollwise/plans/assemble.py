@@ -66,13 +66,14 @@ def split_by_label(df: DataFrame, label: str = LABEL) -> tuple[DataFrame, DataFr
 
 
 def run_training_table(spark: SparkSession, tables_dir: str, with_correlation: bool = False) -> DataFrame:
-    """Build, store train and test parts (and optionally correlations), return the table."""
+    """Build and store the table (and optionally correlations), return it.
+
+    It is written once; the labelled rows and the others lie in folders of their own, ``PART=train`` and ``PART=test``.
+    """
     table = training_table(Tables(spark, tables_dir))
     out = output_dir(spark, "training_table")
-    stored = write_table(table, f"{out}/all")
-    train, test = split_by_label(stored)
-    write_table(train, f"{out}/train")
-    write_table(test, f"{out}/test")
+    part = F.when(F.col(LABEL).isNull(), "test").otherwise("train")
+    stored = write_table(table.withColumn("PART", part), f"{out}/all", partition_by=["PART"]).drop("PART")
     if with_correlation:
         cols = numeric_columns(stored, exclude=[KEY])
         write_table(pairwise_correlation(stored, cols), f"{out}/correlations")
