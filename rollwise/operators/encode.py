@@ -101,14 +101,6 @@ class OneHotModel:
         check_unique_names(names, kept, df.sparkSession.conf.get("spark.sql.caseSensitive") == "true")
         return df.select(*[F.col(f"`{c}`") for c in kept], *self.columns())
 
-    def vocabulary_table(self, spark) -> DataFrame:
-        rows = [
-            (column, value, name, i + 1) for i, (column, value, name) in enumerate(self.indicators())
-        ]
-        return spark.createDataFrame(
-            rows, "SOURCE_COLUMN string, VALUE string, INDICATOR string, POSITION int"
-        )
-
 
 def fit_one_hot(
     df: DataFrame,
@@ -205,6 +197,28 @@ def first_appearances(df: DataFrame, columns: Sequence[str], order: Sequence[Col
     return rows.filter(F.col("VALUE").isNotNull()).groupBy("COLUMN_NAME", "VALUE").agg(F.min("_order").alias("_first"))
 
 
+def vocabulary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The indicators of ``columns`` in order: SOURCE_COLUMN, VALUE (missing for the last of each column), INDICATOR, POSITION.
+
+    The values stay a distributed table, however many there are. Two indicators of one name are an error.
+    """
+    codes = fit_label_codes(df, columns).codes
+    sizes = dict(codes.groupBy("COLUMN_NAME").count().collect())
+    starts, start = [], 1
+    for c in columns:
+        starts.append((c, start, start + sizes.get(c, 0)))
+        start = starts[-1][2] + 1
+    first = df.sparkSession.createDataFrame(starts, "COLUMN_NAME string, _first int, _missing int")
+    values = codes.join(first, "COLUMN_NAME").select("COLUMN_NAME", "VALUE", (F.col("_first") + F.col("CODE")).alias("POSITION"))
+    both = values.union(first.select("COLUMN_NAME", F.lit(None), "_missing"))
+    name = F.concat_ws("_", "COLUMN_NAME", F.coalesce("VALUE", F.lit("nan")))
+    out = both.select(F.col("COLUMN_NAME").alias("SOURCE_COLUMN"), "VALUE", name.alias("INDICATOR"), "POSITION")
+    clashes = [r[0] for r in out.groupBy("INDICATOR").count().filter("count > 1").limit(10).collect()]
+    if clashes:
+        raise ValueError(f"indicator names collide: {clashes}")
+    return out
+
+
 def fit_factorize(df: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> CodeModel:
     """0-based code by order of first appearance along ``order``, from one pass over the rows."""
     return CodeModel(list(columns), cut_lineage(number_values(first_appearances(df, columns, order), "_first")))

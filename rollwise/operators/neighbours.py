@@ -53,6 +53,7 @@ class Cells:
 
         grow(points)
         self.side, self.at, self.low, self.high = map(np.array, zip(*nodes))
+        self.count = int((self.side < 0).sum())
 
     def of(self, points: np.ndarray) -> np.ndarray:
         node = np.zeros(len(points), np.int64)
@@ -186,7 +187,7 @@ def sender(sides: Sequence[str], homes: dict[str, np.ndarray]) -> Callable:
 
 
 def neighbour_mean(
-    rows: DataFrame, key: str, sides: Sequence[str], label: str, k: int, count_as: str, mean_as: str, cell_size: int = 4000
+    rows: DataFrame, key: str, sides: Sequence[str], label: str, k: int, count_as: str, mean_as: str, cell_size: int = 2000
 ) -> DataFrame:
     """``rows`` with the number and the mean label of the ``k`` labelled rows nearest to each, never itself.
 
@@ -206,8 +207,11 @@ def neighbour_mean(
     asking = points.select(cell_column(cells, sides).alias("_cell"), *sides, F.lit(None).cast("long").alias("_id"), F.lit(None).cast("double").alias("_label"))
     labelled, asking = cut_lineage(labelled), cut_lineage(asking)
 
+    # Rows are few beside the work on them, so the number of tasks follows the cells, not the bytes.
+    parts = min(cells.count, max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), cells.count // 16))
+
     def by_cell(candidates: DataFrame) -> DataFrame:
-        return asking.union(candidates).repartition("_cell").sortWithinPartitions("_cell", F.col("_id").isNotNull())
+        return asking.union(candidates).repartition(parts, "_cell").sortWithinPartitions("_cell", F.col("_id").isNotNull())
 
     def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell, found in search(batches, sides, wanted, {}):

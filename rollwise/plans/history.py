@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.scalar import positive_part, ratio, sentinel_to_null
 from rollwise.operators.aggregate import long_shares, share_columns, spec_columns
-from rollwise.operators.encode import fit_one_hot, fit_vocabulary, string_columns
+from rollwise.operators.encode import fit_one_hot, fit_vocabulary, string_columns, vocabulary_table
 from rollwise.sources.sinks import write_table
 from rollwise.sources.tables import Tables
 from rollwise.session import output_dir
@@ -114,8 +114,7 @@ def run_previous_application_features(spark: SparkSession, tables_dir: str) -> D
 def run_one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and store the indicator vocabulary of the earlier applications."""
     prev = Tables(spark, tables_dir).previous_application
-    model = fit_one_hot(prev, string_columns(prev), nan_indicator=True)
-    return write_table(model.vocabulary_table(spark), output_dir(spark, "one_hot_vocabulary"))
+    return write_table(vocabulary_table(prev, string_columns(prev)), output_dir(spark, "one_hot_vocabulary"))
 
 
 # --- monthly cash and consumer loan balances ------------------------------------------
