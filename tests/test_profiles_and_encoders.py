@@ -177,3 +177,16 @@ def test_text_columns_are_encoded_by_their_number_of_values(spark):
     df = spark.createDataFrame(rows, "SK_ID_CURR long, DATASET string, MANY string, FEW string")
     got = {r["SK_ID_CURR"]: (r["INDICATORS"], r["CODED_COLUMNS"], r["CODES"]) for r in one_hot_bounded(df, low=4).collect()}
     assert got == {1: (["MANY_a"], ["FEW"], [0]), 2: (["MANY_A"], ["FEW"], [1]), 3: ([], ["FEW"], [-1]), 4: (["MANY_b c"], ["FEW"], [0])}
+
+
+def test_vocabulary_table_numbers_indicators_across_columns(spark):
+    from rollwise.operators.encode import vocabulary_table
+
+    df = spark.createDataFrame([("b", None, "x"), ("B", None, "y "), (None, None, "é"), ("b", None, "y")], "t string, none string, u string")
+    found = sorted(map(tuple, vocabulary_table(df, ["t", "none", "u"]).collect()), key=lambda r: r[3])
+    assert found == [
+        ("t", "B", "t_B", 1), ("t", "b", "t_b", 2), ("t", None, "t_nan", 3), ("none", None, "none_nan", 4),
+        ("u", "x", "u_x", 5), ("u", "y", "u_y", 6), ("u", "y ", "u_y ", 7), ("u", "é", "u_é", 8), ("u", None, "u_nan", 9),
+    ]
+    with pytest.raises(ValueError, match="collide"):
+        vocabulary_table(spark.createDataFrame([("nan",)], "t string"), ["t"])
