@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from rollwise.operators.boosting import Preset, Scorer, auc, fit, fit_folds, score_folds, take_sample, vectors
+from rollwise.operators.boosting import BINS, Growth, Preset, Scorer, Slots, auc, fit, fit_folds, score_folds, take_sample, vectors
 from rollwise.operators.folds import stratified_folds, stratified_holdout
 from rollwise.operators.metrics import roc_auc
 from rollwise.operators.search import random_search
@@ -76,6 +76,24 @@ def test_leaves_keep_their_bounds():
     assert 40 <= goes_right <= (~held).sum() - 40
 
 
+def test_packed_columns_give_the_sums_of_each_column():
+    # Made-up bins: columns with few, all and equal bins, on more and on fewer rows than pairs of slots are worth.
+    rng = np.random.default_rng(3)
+    codes = np.stack([rng.integers(a, b, 8000) for a, b in [(0, 2), (1, 3), (0, 32), (5, 6), (0, 3), (0, 2), (2, 20), (0, 11)]], 1).astype(np.uint8)
+    codes = np.hstack([codes, codes[:, 2:3]])
+    slots = Slots(codes)
+    assert len(slots.codes) <= 5
+    rows, columns = np.flatnonzero(rng.random(8000) < 0.8), np.array([0, 2, 3, 4, 6, 7, 8])
+    sums = rng.integers(-9, 9, (2, 8000)) / 4
+    tree = Growth(SMALL, slots, rows, columns, sums[:, rows])
+    for some in (np.arange(len(rows)), np.arange(0, len(rows), 50)):
+        for found, j in zip(tree.histogram(some).swapaxes(0, 1), columns):
+            own = codes[rows[some], j]
+            assert (slots.column(j, rows[some]) == own).all()
+            for got, weight in zip(found, (*sums[:, rows[some]], np.ones(len(some)))):
+                assert (got == np.bincount(own, weight, BINS + 1)).all()
+
+
 def test_auc_counts_ties_half():
     assert auc(np.array([1.0, 1.0, 2.0, 0.0]), np.array([0, 1, 1, 0])) == 3.5 / 4
     assert np.isnan(auc(np.array([1.0, 2.0]), np.array([1, 1])))
