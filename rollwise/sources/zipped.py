@@ -1,10 +1,11 @@
 """Ingest of delivered tables: header CSV files inside zip archives.
 
 Archives are read in place (never extracted or deleted) as streams from the
-shared file system, so their size is not bounded by memory; each archive is one
-task, since a zip cannot be split. A store that only Spark's own readers can open
+shared file system, so their size is not bounded by memory. A zip cannot be split, so one
+task unpacks each archive; it only cuts the text into blocks of whole records, which
+are dealt to all tasks for parsing. A store that only Spark's own readers can open
 goes through the ``binaryFile`` source, which holds an archive (2 GB at most) whole.
-Inside the task Python's C-accelerated ``csv`` module only splits records into
+There Python's C-accelerated ``csv`` module only splits records into
 text fields; typing and validation happen in Spark expressions against the
 declared schema. Records with a wrong field count, an unparsable value or a
 missing first column go to a quarantine output instead of the table.
@@ -12,10 +13,15 @@ missing first column go to a quarantine output instead of the table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+import io
+import zipfile
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,7 @@ from rollwise.session import local_path
 from rollwise.sources.sinks import write_table
 
 RECORD_SCHEMA = "TABLE_NAME string, LINE long, FIELDS array<string>"
+BLOCK_SCHEMA = "TABLE_NAME string, LINE long, HEADER array<string>, TEXT string"
 BATCH_ROWS = 20_000
 
 
@@ -45,51 +52,72 @@ def streams_from(path: str) -> bool:
         return False
 
 
-def _record_reader(batch_rows: int, columns: Mapping[str, Sequence[str]]):
-    """The per-archive parser run in the Python workers; takes the archives' paths or contents.
+def whole_records(lines: Iterator[str], rows: int) -> Iterator[tuple[int, str]]:
+    """Cut CSV lines into texts of about ``rows`` lines, none of which ends inside a record; each with its first record's number."""
+    first = 1
+    while part := list(islice(lines, rows)):
+        text, n = "".join(part), len(part)
+        if '"' in text:  # a quoted field may hold line ends
+            taken: list[str] = []
+            for n, _ in enumerate(csv.reader(taken.append(line) or line for line in chain(part, lines)), start=1):
+                if len(taken) >= len(part):
+                    break
+            text = "".join(taken)
+        yield first, text
+        first += n
+
+
+def _block_reader(rows: int):
+    """Unpacks archives, given by path or content, into blocks of CSV text."""
+    schema = pa.schema([("TABLE_NAME", pa.string()), ("LINE", pa.int64()), ("HEADER", pa.list_(pa.string())), ("TEXT", pa.string())])
+
+    def opened(source: str | bytes):
+        if not isinstance(source, str):
+            return io.BytesIO(source)
+        fs, path = open_store(source)
+        return io.BufferedReader(fs.open_input_file(path), 1 << 20)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source in chain.from_iterable(batch.column(0).to_pylist() for batch in batches):
+            with opened(source) as file, zipfile.ZipFile(file) as archive:
+                for member in archive.namelist():
+                    if member.endswith("/"):
+                        continue
+                    name = member.rsplit("/", 1)[-1]
+                    table = name[:-4] if name.lower().endswith(".csv") else name
+                    with archive.open(member) as raw:
+                        lines = iter(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
+                        header = next(csv.reader(lines), [])
+                        for line, text in whole_records(lines, rows):
+                            yield pa.RecordBatch.from_pylist([{"TABLE_NAME": table, "LINE": line, "HEADER": header, "TEXT": text}], schema=schema)
+
+    return blocks
+
+
+def _record_parser(columns: Mapping[str, Sequence[str]]):
+    """Parses blocks of CSV text into records.
 
     Fields of the tables in ``columns`` come in the order given there, found by the file's
     header. A record with too few or too many fields stays as it is, and one too long to pass.
     """
 
-    def records(batches):
-        import csv
-        import io
-        import zipfile
-
-        import pandas as pd
-
-        def opened(source):
-            if not isinstance(source, str):
-                return io.BytesIO(source)
-            fs, path = open_store(source)
-            return io.BufferedReader(fs.open_input_file(path), 1 << 20)
-
-        for pdf in batches:
-            for source in pdf.iloc[:, 0]:
-                with opened(source) as file, zipfile.ZipFile(file) as archive:
-                    for member in archive.namelist():
-                        if member.endswith("/"):
-                            continue
-                        name = member.rsplit("/", 1)[-1]
-                        table = name[:-4] if name.lower().endswith(".csv") else name
-                        with archive.open(member) as raw:
-                            reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                            header, wanted = next(reader, []), columns.get(table)
-                            places = [header.index(c) if c in header else None for c in wanted] if wanted and header != list(wanted) else None
-                            lines, fields = [], []
-                            for i, rec in enumerate(reader, start=1):
-                                if places is not None and len(rec) == len(header):
-                                    rec = ["" if p is None else rec[p] for p in places]
-                                elif places is not None:
-                                    rec = rec + [""] * max(1, len(places) + 1 - len(rec))
-                                lines.append(i)
-                                fields.append([v if v != "" else None for v in rec])
-                                if len(lines) >= batch_rows:
-                                    yield pd.DataFrame({"TABLE_NAME": table, "LINE": lines, "FIELDS": fields})
-                                    lines, fields = [], []
-                            if lines:
-                                yield pd.DataFrame({"TABLE_NAME": table, "LINE": lines, "FIELDS": fields})
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+            header, wanted = block["HEADER"], columns.get(block["TABLE_NAME"])
+            found = list(csv.reader(io.StringIO(block["TEXT"], newline="")))
+            if wanted and header != list(wanted):
+                places = [header.index(c) if c in header else None for c in wanted]
+                found = [
+                    ["" if p is None else rec[p] for p in places] if len(rec) == len(header) else rec + [""] * max(1, len(places) + 1 - len(rec))
+                    for rec in found
+                ]
+            values = pa.array(list(chain.from_iterable(found)), pa.string())
+            values = pc.if_else(pc.equal(values, ""), pa.scalar(None, pa.string()), values)
+            ends = pa.array([0, *accumulate(map(len, found))], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block["TABLE_NAME"]] * len(found), pa.string()), pa.array(range(block["LINE"], block["LINE"] + len(found)), pa.int64()), pa.ListArray.from_arrays(ends, values)],
+                names=["TABLE_NAME", "LINE", "FIELDS"],
+            )
 
     return records
 
@@ -100,7 +128,8 @@ def zip_csv_records(spark: SparkSession, archive_dir: str, columns: Mapping[str,
     ``columns`` for the tables named there, else the file."""
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_dir)
     source = "path" if streams_from(archive_dir) else "content"
-    return archives.select(source).mapInPandas(_record_reader(BATCH_ROWS, dict(columns or {})), RECORD_SCHEMA)
+    blocks = archives.select(source).mapInArrow(_block_reader(BATCH_ROWS), BLOCK_SCHEMA)
+    return blocks.repartition("TABLE_NAME", "LINE").mapInArrow(_record_parser(dict(columns or {})), RECORD_SCHEMA)
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """Round trips, atomic publication, resumable builds and idempotent upserts."""
 
+import csv
+import io
 import math
 import os
 import tempfile
@@ -13,7 +15,7 @@ from rollwise.plans.history import installment_features
 from rollwise.sources import sinks, store as stores
 from rollwise.sources.sinks import prediction_file_name, write_table
 from rollwise.sources.store import read_store, upsert
-from rollwise.sources.zipped import ingest_zipped_tables, zip_csv_records
+from rollwise.sources.zipped import ingest_zipped_tables, whole_records, zip_csv_records
 from rollwise.streaming.installments import InstalmentFeatureStore
 
 
@@ -145,6 +147,21 @@ def test_archives_are_streamed_whatever_their_size(spark, tmp_path):
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
+def test_archives_are_cut_between_records(spark, tmp_path):
+    # Made-up lines: quoted line ends, an empty line and a quote inside a plain field.
+    text = "".join(f'{i},"a\n""b""\n{i}"\n' if i % 3 else f'{i},6" x\n' for i in range(1, 30)) + "\n31,\n"
+    records = list(csv.reader(io.StringIO(text, newline="")))
+    for rows in (1, 2, 7, 1000):
+        blocks = list(whole_records(iter(io.StringIO(text, newline="")), rows))
+        assert "".join(t for _, t in blocks) == text and (len(blocks) > 1) == (rows < 1000)
+        parsed = [(first + i, rec) for first, t in blocks for i, rec in enumerate(csv.reader(io.StringIO(t, newline="")))]
+        assert parsed == list(enumerate(records, start=1))
+    with zipfile.ZipFile(tmp_path / "t.zip", "w") as archive:
+        archive.writestr("t.csv", "A,B\n" + text)
+    found = zip_csv_records(spark, str(tmp_path)).orderBy("LINE").collect()
+    assert [(r["LINE"], r["FIELDS"]) for r in found] == [(i, [v or None for v in rec]) for i, rec in enumerate(records, start=1)]
+
+
 def test_zipped_columns_are_found_by_name(spark, tmp_path):
     # Made-up archive: columns reordered, one extra, one missing, and a record with a field too many.
     with zipfile.ZipFile(tmp_path / "t.zip", "w") as archive:
