@@ -7,7 +7,8 @@ meet in the bucket of their hash. There, suffixes are put in order by induced
 sorting (``suffix_sort``), which brings equal strings together.
 
 A first pass over the hashes alone shows which ones occur once; their runs hold no
-repeat and are not sent. Of equal runs in one piece of text, only the earliest is sent.
+repeat and are not sent. Of equal runs, only the earliest is sent and sorted: all others
+repeat it as a whole. It is sorted with the different runs around its hash, if there are any.
 
 A passage that many documents share gives its hashes too many runs for one bucket, and at
 its edges each run also holds bytes of its own document. Such runs are taken apart into
@@ -30,15 +31,16 @@ from rollwise.session import cut_lineage, output_dir
 
 #: Bytes of the substrings that are hashed.
 GRAM = 32
-#: The first pass marks hashes in RANGES tables of SLOTS flags; a slot shared by chance only sends a run more.
+#: The first pass counts hashes by 40 of their bits, in RANGES parts, and marks the repeated ones in SLOTS flags for
+#: each part. Hashes that share a slot by chance only send a run more.
 RANGES, SLOTS = 256, 1 << 20
-#: Bytes of text handled at once, and bytes of runs that one bucket is to hold.
-CHUNK, BUCKET = 1 << 20, 4 << 20
+#: Bytes of text handled at once, bytes of runs that are sent together, and those that one bucket is to hold.
+CHUNK, TOGETHER, BUCKET = 1 << 20, 16 << 20, 8 << 20
 #: Runs from which on a hash counts as common, single strings that a task holds back, and strings for one bucket.
 COMMON, HELD, STRINGS = 2048, 100_000, 100_000
 #: Memory for the queues of one sort.
 QUEUES = 256 << 20
-RUNS = "bucket long, docs binary, starts binary, sizes binary, data binary"
+RUNS = "bucket long, places binary, data binary"
 SPANS = "doc_id long, start long, end long"
 
 
@@ -104,13 +106,18 @@ def joined(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, bytes, np.ndarray
     return np.array([r[0] for r in rows], np.int64), b"".join(r[1] for r in rows), np.cumsum([0, *(len(r[1]) for r in rows)])
 
 
-def stretches(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join strings that start one byte apart: each stretch's document, first string and number of strings."""
+def stretches(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join runs of strings that follow each other: each stretch's document, first string and number of strings."""
     order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order]
-    first = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (starts[1:] - starts[:-1] > 1)])[: len(docs)])
-    last = np.append(first[1:], len(docs))[: len(first)] - 1
-    return docs[first], starts[first], starts[last] - starts[first] + 1
+    docs, starts, ends = docs[order], starts[order], (starts + sizes)[order]
+    first = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1])])[: len(docs)])
+    return docs[first], starts[first], np.maximum.reduceat(ends, first) - starts[first] if len(first) else first
+
+
+def earliest_equal(runs: list[bytes]) -> np.ndarray:
+    """For each run, the number of the first one that equals it."""
+    known: dict[bytes, int] = {}
+    return np.fromiter((known.setdefault(run, i) for i, run in enumerate(runs)), np.int64, len(runs))
 
 
 class EarliestStrings:
@@ -145,37 +152,54 @@ class EarliestStrings:
         return out
 
 
+def hash_keys(least: np.ndarray) -> np.ndarray:
+    """The 40 bits by which hashes are counted."""
+    return (least % np.uint64(RANGES << 32)).astype(np.int64)
+
+
 def repeated_hashes(texts: DataFrame, length: int) -> tuple[bytes, int, np.ndarray, int]:
-    """Flags of the hash slots that several runs share, the number of runs in such slots, the common slots and their runs.
+    """Flags of the slots of hashes that several runs share, the number of these runs, the common hashes' keys and their runs.
 
-    The flags take RANGES * SLOTS / 8 bytes (32 MB) for a corpus of any size. Runs in
-    common slots (COMMON runs and more) are counted apart, and rather too high.
+    The flags take RANGES * SLOTS / 8 bytes (32 MB) for a corpus of any size, and only
+    repeated hashes fill them. Runs of common hashes (COMMON runs and more) are counted apart.
     """
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, starts in chunks(batches):
-            slot = np.sort(runs(np.frombuffer(data, np.uint8), starts, length)[3] % np.uint64(RANGES * SLOTS))
-            cuts = np.searchsorted(slot, np.arange(RANGES + 1, dtype=np.uint64) * np.uint64(SLOTS))
-            low = (slot % np.uint64(SLOTS)).astype(np.uint32)
-            yield pa.RecordBatch.from_pydict({"range": pa.array(range(RANGES), pa.int32()), "slots": pa.array([low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            key = np.sort(hash_keys(runs(np.frombuffer(data, np.uint8), starts, length)[3]))
+            cuts, low = np.searchsorted(key, np.arange(RANGES + 1) << 32), key.astype(np.uint32)
+            yield pa.RecordBatch.from_pydict({"range": pa.array(range(RANGES), pa.int32()), "keys": pa.array([low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, beyond = {}, {}
+        counts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        new: dict[int, list[np.ndarray]] = {}
+        size: dict[int, int] = {}
+
+        def add_up(r: int) -> None:
+            known, many = counts.get(r, (np.zeros(0, np.uint32), np.zeros(0, np.int64)))
+            found, times = np.unique(np.concatenate(new.pop(r)), return_counts=True)
+            both, at = np.unique(np.concatenate([known, found]), return_inverse=True)
+            counts[r], size[r] = (both, np.bincount(at, np.concatenate([many, times]), len(both)).astype(np.int64)), 0
+
         for batch in batches:
             for r, data in zip(*(c.to_pylist() for c in batch.columns)):
-                slot, many = np.unique(np.frombuffer(data, np.uint32), return_counts=True)
-                known = counts.setdefault(r, np.zeros(SLOTS, np.uint16))
-                total = known[slot] + many
-                known[slot] = np.minimum(total, COMMON)
-                beyond[r] = beyond.get(r, 0) + int((total - known[slot]).sum())
-        for r, n in counts.items():
-            common = np.flatnonzero(n == COMMON)
+                new.setdefault(r, []).append(np.frombuffer(data, np.uint32))
+                size[r] = size.get(r, 0) + len(new[r][-1])
+                if size[r] > max(1 << 20, 2 * len(counts.get(r, [()])[0])):
+                    add_up(r)
+        for r in size:
+            if r in new:
+                add_up(r)
+            key, n = counts.pop(r)
+            flags = np.zeros(SLOTS, bool)
+            flags[key[n > 1] // np.uint32((1 << 32) // SLOTS)] = True
+            common = n >= COMMON
             yield pa.RecordBatch.from_pylist([{
-                "range": r, "flags": np.packbits(n > 1, bitorder="little").tobytes(), "n": int(n[(n > 1) & (n < COMMON)].sum(dtype=np.int64)),
-                "common": (common + r * SLOTS).tobytes(), "n_common": beyond[r] + COMMON * len(common),
+                "range": r, "flags": np.packbits(flags, bitorder="little").tobytes(), "n": int(n[(n > 1) & ~common].sum()),
+                "common": (key[common].astype(np.int64) + (r << 32)).tobytes(), "n_common": int(n[common].sum()),
             }], schema=pa.schema([("range", pa.int32()), ("flags", pa.binary()), ("n", pa.int64()), ("common", pa.binary()), ("n_common", pa.int64())]))
 
-    found = texts.mapInArrow(slots, "range int, slots binary").repartition("range").mapInArrow(count, "range int, flags binary, n long, common binary, n_common long").collect()
+    found = texts.mapInArrow(keys, "range int, keys binary").repartition("range").mapInArrow(count, "range int, flags binary, n long, common binary, n_common long").collect()
     flags = bytearray(RANGES * SLOTS // 8)
     for r, part, *_ in found:
         flags[r * SLOTS // 8 : (r + 1) * SLOTS // 8] = part
@@ -198,68 +222,95 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     # A run has (length - GRAM) / 2 strings on average. Their buckets come after those of the runs.
     string_buckets = max(1, -(-in_common * (length - GRAM + 2) // 2 // STRINGS))
     shared, folder = spark.sparkContext.broadcast((flags, common)), output_dir(spark, "suffix_queues")
-    schema = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in ("docs", "starts", "sizes", "data"))])
+    schema = pa.schema([("bucket", pa.int64()), ("places", pa.binary()), ("data", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, common, pack = np.frombuffer(shared.value[0], np.uint8), shared.value[1], zstandard.ZstdCompressor(level=1).compress
         strings = EarliestStrings()
 
-        def packed(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"bucket": bucket, "docs": pack(docs.tobytes()), "starts": pack(starts.tobytes()), "sizes": pack(sizes.tobytes()), "data": data and pack(data)}], schema=schema)
+        def packed(bucket: int, places: list[np.ndarray], data: bytes) -> dict:
+            return {"bucket": bucket, "places": pack(np.stack(places).astype(np.int64).tobytes()), "data": data and pack(data)}
 
-        def single(everything: bool) -> Iterator[pa.RecordBatch]:
+        def single(everything: bool) -> pa.RecordBatch:
             by_bucket: dict[int, list[bytes]] = {}
             places = strings.take(everything)
             for string in places:
                 by_bucket.setdefault(buckets + zlib.crc32(string) % string_buckets, []).append(string)
-            for bucket, some in by_bucket.items():
-                at = np.array([places[x] for x in some], np.int64)
-                yield packed(bucket, at[:, 0], at[:, 1], np.ones(len(at), np.int64), b"".join(some))
-
-        for ids, data, starts in chunks(batches):
-            owner, first, size, least = runs(np.frombuffer(data, np.uint8), starts, length)
-            slot = least % np.uint64(RANGES * SLOTS)
-            sent = np.flatnonzero(marked[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
-            earliest: dict[bytes, int] = {}
-            pieces = [data[a : a + n + length - 1] for a, n in zip(first[sent].tolist(), size[sent].tolist())]
-            alone = np.array([earliest.setdefault(p, i) == i or ids[owner[sent[i]]] == ids[owner[sent[earliest[p]]]] and first[sent[i]] - starts[owner[sent[i]]] == first[sent[earliest[p]]] - starts[owner[sent[earliest[p]]]] for i, p in enumerate(pieces)], bool)
-            # Bucket -1 and below: runs known to repeat an earlier one, with no need of their bytes.
-            bucket = np.where(alone, (least[sent] // np.uint64(RANGES * SLOTS) % np.uint64(buckets)).astype(np.int64), -1 - sent % buckets) if len(sent) else np.zeros(0, np.int64)
-            apart = alone & (np.searchsorted(common, slot[sent], side="right") > np.searchsorted(common, slot[sent])) if len(sent) else alone
+            at = {bucket: np.array([places[x] for x in some], np.int64).T for bucket, some in by_bucket.items()}
+            return pa.RecordBatch.from_pylist([packed(bucket, [*at[bucket], np.ones(len(some)), np.zeros(len(some))], b"".join(some)) for bucket, some in by_bucket.items()], schema=schema)
+
+        def send(held: list[tuple[np.ndarray, ...]], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+            docs, starts, sizes, least = (np.concatenate(x) for x in zip(*held))
+            order = np.lexsort((starts, docs))
+            docs, starts, sizes, least, pieces = docs[order], starts[order], sizes[order], least[order], [pieces[i] for i in order.tolist()]
+            head = earliest_equal(pieces)
+            first = head == np.arange(len(head))
+            again = ~first & ((docs != docs[head]) | (starts != starts[head]))
+            repeats = [np.stack([docs[again], starts[again], sizes[again]])]
+            key = hash_keys(least)
+            apart = first & (np.searchsorted(common, key, side="right") > np.searchsorted(common, key))
             for i in np.flatnonzero(apart).tolist():
-                at = sent[i]
-                strings.add(pieces[i], int(ids[owner[at]]), int(first[at] - starts[owner[at]]), length)
+                strings.add(pieces[i], int(docs[i]), int(starts[i]), length)
                 if len(strings.places) >= HELD:
-                    yield from single(False)
-            again = strings.take_repeats()
-            if len(again):
-                yield packed(-1 - int(again[0, 0]) % buckets, *stretches(*again.T), b"")
-            order = np.flatnonzero(~apart)
-            order = order[np.argsort(bucket[order], kind="stable")]
-            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-(1 << 60))).tolist()
+                    yield single(False)
+            found = strings.take_repeats().T
+            repeats.append(np.stack([*found, np.ones(found.shape[1], np.int64)]))
+            # Buckets below 0 hold runs known to repeat an earlier one, with no need of their bytes.
+            known = stretches(*np.concatenate(repeats, 1))
+            rows = [packed(-1 - int(known[0][0]) % buckets, [*known, np.zeros(len(known[0]))], b"")] if len(known[0]) else []
+            bucket = (least // np.uint64(1 << 28) % np.uint64(buckets)).astype(np.int64)
+            order = np.flatnonzero(first & ~apart)
+            order = order[np.lexsort((key[order], bucket[order]))]  # runs around one hash are alike and pack well together
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
             for a, b in zip(cuts, [*cuts[1:], len(order)]):
-                at, some = sent[order[a:b]], order[a:b].tolist()
-                known = int(bucket[some[0]]) < 0
-                yield packed(int(bucket[some[0]]), ids[owner[at]], first[at] - starts[owner[at]], size[at], b"" if known else b"".join([pieces[i] for i in some]))
-        yield from single(True)
+                at = order[a:b]
+                rows.append(packed(int(bucket[at[0]]), [docs[at], starts[at], sizes[at], key[at] % (1 << 32)], b"".join([pieces[i] for i in at.tolist()])))
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+        held, pieces, size = [], [], 0
+        for ids, data, begins in chunks(batches):
+            owner, first, n, least = runs(np.frombuffer(data, np.uint8), begins, length)
+            slot = hash_keys(least) // ((1 << 32) // SLOTS)
+            sent = np.flatnonzero(marked[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            owner, first, n = owner[sent], first[sent], n[sent]
+            held.append((ids[owner], first - begins[owner], n, least[sent]))
+            pieces += [data[a:b] for a, b in zip(first.tolist(), (first + n + length - 1).tolist())]
+            size += int((n + length - 1).sum())
+            if size >= TOGETHER:
+                yield from send(held, pieces)
+                held, pieces, size = [], [], 0
+        if pieces:
+            yield from send(held, pieces)
+        yield single(True)
 
     def find(bucket: pa.Table) -> pa.Table:
+        def spans(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Table:
+            return pa.Table.from_arrays([pa.array(docs), pa.array(starts), pa.array(starts + sizes + length - 1)], names=["doc_id", "start", "end"])
+
         unpack = zstandard.ZstdDecompressor().decompress
-        ids, offsets, sizes = (np.concatenate([np.frombuffer(unpack(x), np.int64) for x in bucket[c].to_pylist()]) for c in ("docs", "starts", "sizes"))
+        ids, offsets, sizes, key = np.concatenate([np.frombuffer(unpack(x), np.int64).reshape(4, -1) for x in bucket["places"].to_pylist()], 1)
         if bucket["bucket"][0].as_py() < 0:
-            return pa.Table.from_arrays([pa.array(ids), pa.array(offsets), pa.array(offsets + sizes + length - 1)], names=["doc_id", "start", "end"])
+            return spans(ids, offsets, sizes)
         data = b"".join(unpack(x) for x in bucket["data"].to_pylist())
         if bucket["bucket"][0].as_py() >= buckets:
             strings = EarliestStrings()
             for i, (doc, start) in enumerate(zip(ids.tolist(), offsets.tolist())):
                 strings.add(data[i * length : (i + 1) * length], doc, start, length)
-            ids, offsets, sizes = stretches(*strings.take_repeats().T)
-            return pa.Table.from_arrays([pa.array(ids), pa.array(offsets), pa.array(offsets + sizes + length - 1)], names=["doc_id", "start", "end"])
+            return spans(*stretches(*strings.take_repeats().T))
         ends = np.cumsum(sizes + length - 1)
         order = np.lexsort((offsets, ids))
-        spans = zip((ends - sizes - length + 1)[order].tolist(), ends[order].tolist())
-        data = np.frombuffer(b"".join([data[a:b] for a, b in spans]), np.uint8)
-        ids, offsets, sizes = ids[order], offsets[order], sizes[order]
+        pieces = [data[a:b] for a, b in zip((ends - sizes - length + 1)[order].tolist(), ends[order].tolist())]
+        ids, offsets, sizes, key = ids[order], offsets[order], sizes[order], key[order]
+        head = earliest_equal(pieces)
+        first = head == np.arange(len(head))
+        again = ~first & ((ids != ids[head]) | (offsets != offsets[head]))
+        copies = spans(ids[again], offsets[again], sizes[again])
+        _, group, many = np.unique(key[first], return_inverse=True, return_counts=True)
+        differ = np.flatnonzero(first)[many[group] > 1]
+        if not len(differ):
+            return copies
+        data = np.frombuffer(b"".join([pieces[i] for i in differ.tolist()]), np.uint8)
+        ids, offsets, sizes = ids[differ], offsets[differ], sizes[differ]
         begins = np.cumsum(sizes + length - 1) - sizes - length + 1
         wanted = np.zeros(len(data) + 1, np.int8)
         wanted[begins] += 1
@@ -278,7 +329,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         low, high = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0)
         run = np.searchsorted(begins, low, side="right") - 1
         shift = offsets[run] - begins[run]
-        return pa.Table.from_arrays([pa.array(ids[run]), pa.array(low + shift), pa.array(high + shift + length - 1)], names=["doc_id", "start", "end"])
+        return pa.concat_tables([copies, spans(ids[run], low + shift, high - low)])
 
     return texts.mapInArrow(deal, RUNS).groupBy("bucket").applyInArrow(find, SPANS)
 

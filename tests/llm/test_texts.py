@@ -171,6 +171,27 @@ def test_suffix_dedup_divides_a_passage_that_many_documents_share(spark, monkeyp
     assert {r[0]: (bytes(r[1]), r[2], r[3]) for r in found} == first_occurrence_only(texts, 100)
 
 
+def test_suffix_dedup_sorts_only_runs_that_differ(spark, monkeypatch):
+    random.seed(7)
+    texts = ["".join(random.choices("abcdefgh ", k=600)) for _ in range(20)] * 2
+
+    def no_sort(*_):
+        raise AssertionError("copies need no sorting")
+
+    monkeypatch.setattr(suffix_dedup, "repeat_groups", no_sort)
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows(texts), DOCS).repartitionByRange(2, "doc_id")).select("doc_id", "kept.*").collect()
+    assert {r[0]: (bytes(r[1]), r[2], r[3]) for r in found} == first_occurrence_only(texts, 100)
+
+
+def test_hashes_that_occur_once_are_not_marked_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SLOTS", 8)
+    random.seed(8)
+    docs = [(i, "".join(random.choices("abcdefgh ", k=5000)).encode()) for i in range(30)]
+    flags, n, common, in_common = suffix_dedup.repeated_hashes(spark.createDataFrame(docs, "doc_id long, text binary"), 100)
+    assert (len(flags), any(flags), n, len(common), in_common) == (suffix_dedup.RANGES, False, 0, 0, 0)
+    assert suffix_dedup.repeated_hashes(spark.createDataFrame(docs + [(30, docs[3][1])], "doc_id long, text binary"), 100)[1] > 200
+
+
 def test_earliest_strings_hold_no_more_than_their_room(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "HELD", 40)
     strings, out = suffix_dedup.EarliestStrings(), []
