@@ -67,8 +67,9 @@ def read_keys(spark: SparkSession, path: str, keys: DataFrame, key: str) -> Data
 
 
 def publish_version(spark: SparkSession, path: str, rows: DataFrame, version: int, n_buckets: int) -> None:
+    """Write each bucket by one task; otherwise every task would add a small file to every bucket."""
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
-    rows.write.partitionBy(BUCKET).parquet(staging)
+    rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
     publish(spark, staging, f"{path.rstrip('/')}/version-{version:08d}-{n_buckets}")
 
 
@@ -77,7 +78,7 @@ def rebucket(spark: SparkSession, path: str, key: str, n_buckets: int) -> None:
     version, before = last_version(spark, path)
     if before != n_buckets:
         rows = read_store(spark, path).withColumn(BUCKET, bucket_of(key, n_buckets))
-        publish_version(spark, path, rows.repartition(BUCKET), version + 1, n_buckets)
+        publish_version(spark, path, rows, version + 1, n_buckets)
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> None:

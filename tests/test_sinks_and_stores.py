@@ -170,3 +170,11 @@ def test_zipped_columns_are_found_by_name(spark, tmp_path):
     report = ingest_zipped_tables(spark, str(tmp_path), {"t": schema}, f"{tmp_path}/out").first()
     assert report[:] == ("t", 4, 1, 3)
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/t").collect())) == [(1, None, 0.5), (2, None, 1.5), (5, None, None)]
+
+
+def test_upsert_writes_one_file_to_a_bucket(spark, tmp_path):
+    for start in (0, 500):
+        upsert(spark, str(tmp_path / "store"), spark.range(start, start + 1000, 1, 16).withColumnRenamed("id", "k"), "k", 4)
+    versions = sorted((tmp_path / "store").glob("version-*"))
+    assert [len(list(v.glob("BUCKET=*/*.parquet"))) for v in versions] == [4, 4]
+    assert read_store(spark, str(tmp_path / "store")).count() == 1500
