@@ -133,13 +133,16 @@ def decision_time_features(applications: DataFrame, bureau: DataFrame, payments:
         columns = [found.get(c, F.lit(0)).cast("double" if c in ("PRIOR_CREDIT", "PRIOR_PAID") else "long") for c in totals]
         days = rows.select(CURR, day.alias("_day"), *(x.alias(c) for x, c in zip(columns, totals))).filter("_day IS NOT NULL")
         paid = F.col("_day") if "PRIOR_PAYMENTS" in found else F.lit(None)
-        return days.groupBy(CURR, "_day").agg(*(F.sum(c).alias(c) for c in totals)).withColumn("_paid_day", paid.cast("long"))
+        return days.withColumn("_paid_day", paid.cast("long"))
 
     one, entry, closed = F.lit(1), F.col("DAYS_ENTRY_PAYMENT"), F.greatest("DAYS_CREDIT", "DAYS_ENDDATE_FACT")
     events = by_day(applications, F.col("DAYS_DECISION"), PRIOR_APPLICATIONS=one, PRIOR_REFUSALS=(F.col("NAME_CONTRACT_STATUS") == "Refused").cast("int"))
     events = events.union(by_day(bureau, F.col("DAYS_CREDIT"), PRIOR_LOANS=one, PRIOR_CREDIT=zero("AMT_CREDIT_SUM"), OPEN_LOANS=one))
     events = events.union(by_day(bureau.filter("DAYS_ENDDATE_FACT IS NOT NULL"), closed, OPEN_LOANS=F.lit(-1)))
     events = events.union(by_day(payments, entry, PRIOR_PAYMENTS=one, PRIOR_LATE=zero((entry > F.col("DAYS_INSTALMENT")).cast("int")), PRIOR_PAID=zero("AMT_PAYMENT")))
+    # Nearly every row has a day of its own, so sums over a whole piece of a file would need memory for all its rows.
+    # Rows are dealt to smaller tasks first; their source is part of the key, lest a day with very many rows meet in one.
+    events = events.withColumn("_source", F.spark_partition_id()).repartition(CURR, "_day", "_source")
     days = events.groupBy(CURR, "_day").agg(*(F.sum(c).alias(c) for c in totals), F.max("_paid_day").alias("_paid_day"))
     before = Window.partitionBy(CURR).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     known = days.select(CURR, F.col("_day").alias("DAYS_DECISION"), *(zero(F.sum(c).over(before)).alias(c) for c in totals), F.max("_paid_day").over(before).alias("_paid_day"))

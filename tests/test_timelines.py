@@ -1,6 +1,6 @@
-"""The list of the riskiest loans, on a few made-up loans."""
+"""The list of the riskiest loans, on a few made-up loans, and how decision-time features are summed."""
 
-from rollwise.plans.timelines import riskiest_loans
+from rollwise.plans.timelines import riskiest_loans, run_decision_time_features
 
 
 def test_riskiest_loans(spark):
@@ -11,3 +11,9 @@ def test_riskiest_loans(spark):
     got = sorted((r.RANK, r.SK_ID_BUREAU, r.RELATIVE_RISK, r.LATE_MONTHS) for r in riskiest_loans(table, bureau, months, 3).collect())
     assert [g[:2] for g in got] == [(1, 4), (2, 1), (3, 2)]
     assert got[0][2:] == (0.5, 2)
+
+
+def test_days_are_summed_after_rows_are_dealt_to_small_tasks(spark, small_dir):
+    plan = run_decision_time_features(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    events = plan[plan.index("Union") :]
+    assert "payments" in events and "Aggregate" not in events
