@@ -94,6 +94,32 @@ def test_packed_columns_give_the_sums_of_each_column():
                 assert (got == np.bincount(own, weight, BINS + 1)).all()
 
 
+def test_rows_are_counted_only_where_the_least_weight_leaves_it_open():
+    # Made-up bins and gradients; each row weighs a quarter, so a leaf of weight 30 has 120 rows.
+    rng = np.random.default_rng(4)
+    slots, sums = Slots(rng.integers(0, 32, (2000, 4)).astype(np.uint8)), np.stack([rng.integers(-9, 9, 2000) / 4, np.full(2000, 0.25)])
+    for min_rows, kinds in ((120, 2), (121, 3)):
+        tree = Growth(Preset("test", 1, 0.3, 6, 1.0, 1.0, min_rows=min_rows, min_weight=30), slots, np.arange(2000), np.arange(4), sums)
+        assert len(tree.histogram(np.arange(2000))) == kinds
+        tree.grow()
+        at = np.bincount(np.unique(tree.apply(np.stack([slots.column(j, np.arange(2000)) for j in range(4)], 1)), return_inverse=True)[1])
+        assert len(at) > 2 and at.min() >= min_rows
+
+
+def test_scores_follow_each_tree_to_its_leaf():
+    x, y, held = _made_up()
+    model = fit(Preset("test", 30, 0.3, 4, 1.0, 0.7, min_rows=5, patience=30), x, y, held)
+    scorer = Scorer(model)
+    assert 1 <= scorer.depth <= 4
+    for row, score in zip(x[:40], scorer.score(x[:40])):
+        total = model["BASE"]
+        for node in model["ROOT"]:
+            while model["FEATURE"][node] >= 0:
+                node = model["RIGHT" if row[model["FEATURE"][node]] > np.float32(model["CUT"][node]) else "LEFT"][node]
+            total += model["VALUE"][node]
+        assert abs(score - 1 / (1 + np.exp(-total))) < 1e-12
+
+
 def test_auc_counts_ties_half():
     assert auc(np.array([1.0, 1.0, 2.0, 0.0]), np.array([0, 1, 1, 0])) == 3.5 / 4
     assert np.isnan(auc(np.array([1.0, 2.0]), np.array([1, 1])))
