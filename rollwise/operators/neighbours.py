@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Places that the cells are planned from: so many for each cell, between these bounds.
 PER_CELL, FEWEST, MOST = 16, 10_000, 1_000_000
+#: Points that are compared at once; smaller cells would save no work.
+BLOCK = 256
 NOBODY = np.iinfo(np.int64).min
 
 
@@ -80,7 +82,7 @@ class Nearest:
 
     def __init__(self, points: np.ndarray, k: int, reach: float = np.inf):
         self.points, self.k, self.reach = points, k, reach
-        block = Cells(points, 256).of(points)
+        block = Cells(points, BLOCK).of(points)
         order = np.argsort(block, kind="stable")
         self.blocks = np.split(order, np.flatnonzero(np.diff(block[order])) + 1)
         self.far = np.full((len(points), k), np.inf)
@@ -151,8 +153,12 @@ def search(batches: Iterator[pa.RecordBatch], sides: Sequence[str], k: int, reac
 
 
 def plan_cells(points: DataFrame, size: int) -> Cells:
-    """Cells of about ``size`` points, planned from a sample of at most about ``MOST``."""
+    """Cells of about ``size`` points, planned from a sample of at most about ``MOST``.
+
+    They are smaller if there would be too few for all cores: rows may be many at few places.
+    """
     total = points.count()
+    size = min(size, max(BLOCK, total / (4 * points.sparkSession.sparkContext.defaultParallelism)))
     wanted = min(max(total * PER_CELL / size, FEWEST), MOST)
     share = min(1.0, wanted / max(total, 1))
     sample = points.sample(share, seed=7) if share < 1 else points

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rollwise.operators.drift import column_drift
-from rollwise.operators.neighbours import neighbour_mean
+from rollwise.operators.neighbours import neighbour_mean, plan_cells
 
 K = 7
 
@@ -25,6 +25,11 @@ def found_mean(spark, rows, cell_size):
     return {r["id"]: (r["n"], r["rate"]) for r in found.collect()}
 
 
+def test_few_places_still_give_work_to_all_cores(spark):
+    places = spark.range(4000).selectExpr("cast(id % 80 as double) x", "cast(id as double) y")
+    assert plan_cells(places, 4000).count >= min(8, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("cell_size", [10, 60, 4000])
 def test_neighbours_equal_a_comparison_of_all_rows(spark, cell_size):
     rng = np.random.default_rng(3)
