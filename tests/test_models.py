@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from rollwise.operators.boosting import BINS, Growth, Preset, Scorer, Slots, auc, fit, fit_folds, score_folds, take_sample, vectors
+from rollwise.operators.boosting import BINS, Binned, Growth, Preset, Scorer, Slots, auc, fit, fit_binned, fit_folds, score_folds, take_sample, vectors
 from rollwise.operators.folds import stratified_folds, stratified_holdout
 from rollwise.operators.metrics import roc_auc
 from rollwise.operators.search import random_search
@@ -120,6 +120,24 @@ def test_scores_follow_each_tree_to_its_leaf():
         assert abs(score - 1 / (1 + np.exp(-total))) < 1e-12
 
 
+def test_fits_share_binned_rows():
+    x, y, held = _made_up()
+    rows = Binned(x, y, held)
+    for preset in (SMALL, Preset("test", 30, 0.3, 4, 0.7, 0.7, min_rows=5, patience=5)):
+        assert fit_binned(preset, rows) == fit(preset, x, y, held)
+
+
+def test_rows_that_cannot_be_split_are_not_counted(monkeypatch):
+    x, y, held = _made_up()
+    counted = []
+    histogram = Growth.histogram
+    monkeypatch.setattr(Growth, "histogram", lambda self, rows: counted.append(len(rows)) or histogram(self, rows))
+    model = fit(Preset("test", 1, 0.3, 4, 1.0, 1.0, min_weight=1e4, patience=1), x, y, held)
+    assert model["FEATURE"] == [-1] and not counted
+    model = fit(Preset("test", 1, 0.3, 1, 1.0, 1.0, patience=1), x, y, held)
+    assert len(model["FEATURE"]) == 3 and counted == [300]  # the leaves below the only split allowed need no count
+
+
 def test_auc_counts_ties_half():
     assert auc(np.array([1.0, 1.0, 2.0, 0.0]), np.array([0, 1, 1, 0])) == 3.5 / 4
     assert np.isnan(auc(np.array([1.0, 2.0]), np.array([1, 1])))
