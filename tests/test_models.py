@@ -1,5 +1,7 @@
 """Learners recover a planted signal without leaking labels across folds."""
 
+from threading import Barrier
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from rollwise.operators.boosting import BINS, Binned, Growth, Preset, Scorer, Slots, auc, fit, fit_binned, fit_folds, score_folds, take_sample, vectors
 from rollwise.operators.folds import stratified_folds, stratified_holdout
 from rollwise.operators.metrics import roc_auc
+from rollwise.operators.models import fit_each
 from rollwise.operators.search import random_search
 from rollwise.operators.validation import LabelMeanScorer
 from rollwise.plans.stored_model import fit_stored_model, score_stored_model
@@ -138,6 +141,20 @@ def test_rows_that_cannot_be_split_are_not_counted(monkeypatch):
     assert len(model["FEATURE"]) == 3 and counted == [300]  # the leaves below the only split allowed need no count
 
 
+def test_models_are_fitted_at_once(spark):
+    both = Barrier(2)
+
+    class Meeting:
+        def copy(self):
+            return self
+
+        def fit(self, sample):
+            both.wait(30)
+            return sample.count()
+
+    assert fit_each(Meeting(), [spark.range(3), spark.range(5)]) == [3, 5]
+
+
 def test_auc_counts_ties_half():
     assert auc(np.array([1.0, 1.0, 2.0, 0.0]), np.array([0, 1, 1, 0])) == 3.5 / 4
     assert np.isnan(auc(np.array([1.0, 2.0]), np.array([1, 1])))
