@@ -12,6 +12,7 @@ from rollwise.operators.metrics import roc_auc
 from rollwise.operators.models import fit_each
 from rollwise.operators.search import random_search
 from rollwise.operators.validation import LabelMeanScorer
+from rollwise.plans.scoring import boosted_scoring
 from rollwise.plans.stored_model import fit_stored_model, score_stored_model
 from rollwise.session import output_dir
 
@@ -155,6 +156,20 @@ def test_models_are_fitted_at_once(spark):
     assert fit_each(Meeting(), [spark.range(3), spark.range(5)]) == [3, 5]
 
 
+def test_boosted_scoring_reads_its_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = _planted(spark, permute=False).withColumn("TARGET", F.when(F.col("SK_ID_CURR") % 6 > 0, F.col("TARGET")))
+    scores, _ = boosted_scoring(rows.mapInPandas(passed, rows.schema), SMALL, output_dir(spark, "test_boosted"))
+    assert read.value == 600
+    assert {(r["DATASET"], r["n"]) for r in scores.groupBy("DATASET").agg(F.count("SCORE").alias("n")).collect()} == {("train", 500), ("test", 100)}
+
+
 def test_auc_counts_ties_half():
     assert auc(np.array([1.0, 1.0, 2.0, 0.0]), np.array([0, 1, 1, 0])) == 3.5 / 4
     assert np.isnan(auc(np.array([1.0, 2.0]), np.array([1, 1])))
